@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from ledgerspark.functions.labels import money_label
 from ledgerspark.functions.numeric import round_half_up
 from ledgerspark.schema import LEVELS, MONEY, MONEY_SUM
+from ledgerspark.session import cut_lineage
 
 
 def _levels_long(df: DataFrame, levels: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -159,11 +160,11 @@ def level_totals(ledger: DataFrame, level: str = "profile") -> DataFrame:
 def spend_share(ledger: DataFrame, level: str = "site") -> DataFrame:
     """Each member's share of total spend in percent (2 dp, halves up).
 
-    The grand total is a scalar subquery: Spark evaluates it once and folds
-    the value into the projection, without joining it to every row.
+    The per-member totals (one row per member) are checkpointed and the
+    grand total is summed from them, so the ledger is aggregated once.
     """
-    totals = level_totals(ledger, level)
-    grand = ledger.select(F.sum("actual").cast("double")).scalar()
+    totals = cut_lineage(level_totals(ledger, level))
+    grand = totals.select(F.sum("total").cast("double")).scalar()
     share = F.try_divide(F.lit(100.0) * F.col("total").cast("double"), grand)
     return totals.select(level, "total", round_half_up(share, 2).alias("share_pct"))
 

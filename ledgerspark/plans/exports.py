@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import ledger, summary, variance
-from ledgerspark.plans import forecasting, inputs, ledger_jobs, risk_jobs, variance_jobs, whatif_jobs
-from ledgerspark.session import run_folder
+from ledgerspark.operators import features as feat
+from ledgerspark.operators import forecast as fc
+from ledgerspark.operators import ledger, risk, summary, timeline, variance, whatif
+from ledgerspark.plans import inputs, variance_jobs
+from ledgerspark.plans.inputs import LedgerInputs
+from ledgerspark.session import materialize, run_folder
 from ledgerspark.sources.sinks import write_bundle
 
 
@@ -26,23 +29,37 @@ def _manifest(spark: SparkSession, written: dict[str, str]) -> DataFrame:
 
 
 def results_bundle_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write every result table of a run as JSON, one folder per table; return a manifest."""
+    """Write every result table of a run as JSON, one folder per table; return a manifest.
+
+    The current ledger, monthly series, plans, forecasts and bases are each
+    computed once and written under the run folder; every table is derived
+    from those copies, and the variance detail is written once for the three
+    tables built on it.
+    """
     out = out_dir or run_folder(spark, "results_bundle")
+    src = LedgerInputs(spark, folder, out)
+    cur = src.current_ledger
+    with_plan = timeline.attach_plan(src.forecasts, src.plans).select("lineup", "period", "forecast", "plan")
+    baseline = variance.seasonal_baseline(src.monthly)
+    detail = materialize(
+        variance.variance_detail(with_plan, baseline, variance_jobs.PLAN_YEAR), f"{out}/inputs/variance_detail"
+    )
+    split = feat.chronological_split(feat.training_features(src.observed))
     tables = {
-        "ledger_kpis": ledger_jobs.ledger_kpis(spark, folder),
-        "hierarchy_report": ledger_jobs.hierarchy_report(spark, folder),
-        "growth_rate": ledger_jobs.growth_rate(spark, folder),
-        "seasonal_baseline": variance_jobs.seasonal_baseline(spark, folder),
-        "forecast_summary": variance_jobs.forecast_summary(spark, folder),
-        "variance_detail": variance_jobs.variance_detail(spark, folder),
-        "variance_by_series": variance_jobs.variance_by_series(spark, folder),
-        "variance_flags": variance_jobs.variance_flags(spark, folder),
-        "forecast_risk": risk_jobs.forecast_risk(spark, folder),
-        "scenario_impact": whatif_jobs.scenario_impact(spark, folder),
-        "stress_impact": whatif_jobs.stress_impact(spark, folder),
-        "naive_holdout_accuracy": forecasting.naive_holdout_accuracy(spark, folder),
+        "ledger_kpis": summary.ledger_kpis(cur),
+        "hierarchy_report": summary.hierarchy_report(cur),
+        "growth_rate": summary.growth_rate(summary.level_monthly_totals(cur, ["site"]), "site"),
+        "seasonal_baseline": baseline,
+        "forecast_summary": timeline.forecast_summary(src.forecasts),
+        "variance_detail": detail,
+        "variance_by_series": variance.variance_by_series(detail),
+        "variance_flags": variance.variance_flags(variance.variance_overall(detail)),
+        "forecast_risk": risk.forecast_risk(src.forecasts),
+        "scenario_impact": whatif.scenario_impact(src.bases, src.table("scenario_params")),
+        "stress_impact": whatif.stress_impact(src.bases, src.table("stress_params")),
+        "naive_holdout_accuracy": fc.naive_accuracy(split),
     }
-    return _manifest(spark, write_bundle(tables, out))
+    return _manifest(spark, write_bundle(tables, f"{out}/bundle"))
 
 
 def hierarchy_report_bundle(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

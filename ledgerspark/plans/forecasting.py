@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import features as feat
 from ledgerspark.operators import forecast as fc
-from ledgerspark.operators import ledger, timeline
+from ledgerspark.operators import timeline
 from ledgerspark.operators.joins import join_keys
 from ledgerspark.plans import inputs
+from ledgerspark.plans.inputs import LedgerInputs
 from ledgerspark.schema import FEATURES
 from ledgerspark.session import materialize, run_folder
 from ledgerspark.sources.sinks import write_forecasts, write_timeline
@@ -39,13 +40,17 @@ def future_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return feat.future_calendar(feat.eligible_series(inputs.observed(spark, folder)))
 
 
-def _future(spark: SparkSession, folder: str) -> DataFrame:
-    observed = inputs.observed(spark, folder)
+def _shared_observed(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Observed monthly series written once, for jobs that read them from several branches."""
+    return LedgerInputs(spark, folder, run_folder(spark, job)).observed
+
+
+def _future(observed: DataFrame) -> DataFrame:
     return feat.future_features(observed, feat.eligible_series(observed))
 
 
 def future_features(spark: SparkSession, folder: str) -> DataFrame:
-    return _future(spark, folder)
+    return _future(_shared_observed(spark, folder, "future_features"))
 
 
 def latest_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,10 +62,11 @@ def naive_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, folder: str, holdout: bool, future: bool) -> DataFrame:
-    split = _split(spark, folder)
+    observed = _shared_observed(spark, folder, "forest") if future else inputs.observed(spark, folder)
+    split = feat.chronological_split(feat.training_features(observed))
     if not holdout:
         split = split.filter(F.col("role") == "train")
-    rows = fc.scoring_rows(split, _future(spark, folder) if future else None)
+    rows = fc.scoring_rows(split, _future(observed) if future else None)
     return fc.fit_predict(rows)
 
 
@@ -103,18 +109,18 @@ def forecast_all_series(spark: SparkSession, folder: str, out_dir: str | None =
     refit them. Returns the timeline.
     """
     out = out_dir or run_folder(spark, "forecast_all_series")
-    observed = inputs.observed(spark, folder)
+    src = LedgerInputs(spark, folder, out)
+    observed = src.observed
     features = feat.training_features(observed)
     split = feat.chronological_split(features)
-    future = feat.future_features(observed, feat.eligible_series(observed))
+    future = _future(observed)
     predictions = materialize(fc.fit_predict(fc.scoring_rows(split, future)), f"{out}/predictions")
 
     forecast = predictions.filter(F.col("role") == "future").select(
         "lineup", "period", F.col("prediction").alias("forecast")
     )
-    dims = ledger.attach_dimensions(inputs.current_ledger(spark, folder))
-    with_plan = timeline.attach_plan(forecast, inputs.current_plans(spark, folder))
-    tl = materialize(timeline.build_timeline(observed, with_plan, dims), f"{out}/timeline_table")
+    with_plan = timeline.attach_plan(forecast, src.plans)
+    tl = materialize(timeline.build_timeline(observed, with_plan, src.dimensions), f"{out}/timeline_table")
     write_timeline(tl, f"{out}/timeline", order=("lineup", "period", "row_type"))
 
     hist_features = features.select("lineup", "period", F.lit("actual").alias("row_type"), *FEATURES)

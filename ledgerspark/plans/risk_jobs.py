@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.operators import ledger, risk
 from ledgerspark.operators.joins import join_keys
 from ledgerspark.plans import inputs
-from ledgerspark.session import materialize, run_folder
+from ledgerspark.session import cut_lineage, materialize, run_folder
 
 
 def forecast_risk(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,7 +15,8 @@ def forecast_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _draws(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    r = forecast_risk(spark, folder)
+    # one row per series, read by the draws and by the bands
+    r = cut_lineage(forecast_risk(spark, folder))
     return r, risk.simulate_totals(r)
 
 

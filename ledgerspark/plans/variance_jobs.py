@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import ingest, ledger, timeline, variance
 from ledgerspark.plans import inputs
+from ledgerspark.plans.inputs import LedgerInputs
 from ledgerspark.session import materialize, run_folder
 from ledgerspark.sources.sinks import write_timeline
 
@@ -24,10 +25,14 @@ def attach_plan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _timeline(spark: SparkSession, folder: str) -> DataFrame:
-    with_plan = attach_plan(spark, folder)
-    dims = ledger.attach_dimensions(inputs.current_ledger(spark, folder))
-    return timeline.build_timeline(inputs.observed(spark, folder), with_plan, dims)
+def _timeline(src: LedgerInputs) -> DataFrame:
+    """History and forecast months with plans and dimensions.
+
+    The current ledger feeds both the history and the dimensions, so it is
+    written once under the run folder and read by both branches.
+    """
+    with_plan = timeline.attach_plan(src.forecasts, src.plans).select("lineup", "period", "forecast", "plan")
+    return timeline.build_timeline(src.observed, with_plan, src.dimensions)
 
 
 def build_timeline(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -37,13 +42,13 @@ def build_timeline(spark: SparkSession, folder: str, out_dir: str | None = None)
     export, ordered by lineup, period and row type, is made from that copy.
     """
     out = out_dir or run_folder(spark, "build_timeline")
-    tl = materialize(_timeline(spark, folder), f"{out}/timeline_table")
+    tl = materialize(_timeline(LedgerInputs(spark, folder, out)), f"{out}/timeline_table")
     write_timeline(tl, f"{out}/timeline")
     return tl
 
 
 def timeline_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return timeline.timeline_coverage(_timeline(spark, folder))
+    return timeline.timeline_coverage(_timeline(LedgerInputs(spark, folder, run_folder(spark, "timeline_coverage"))))
 
 
 def forecast_summary(spark: SparkSession, folder: str) -> DataFrame:

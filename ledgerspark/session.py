@@ -66,3 +66,15 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the session's shared checkpoint folder.
+
+    For a small intermediate (an aggregate per member or per series) that
+    several branches of one plan read: the branches read the checkpoint
+    instead of each recomputing the ledger pipeline below it, and a lost
+    executor re-reads the checkpoint files.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -18,10 +18,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read table ``name`` from ``folder`` (one Parquet file or directory per table).
 
     Parquet keeps filters and projections pushed into the scan, so callers
     select and filter freely without reading unused columns.
+
+    A scan gets one task per row group at most. With ``spread``, a table
+    whose scan has fewer partitions than twice the cluster's cores (a few
+    large row groups) is spread round-robin before any work, so parsing and
+    the first partial aggregations use every core. A table stored as many
+    row groups, as a large extract history is, is read as it stands.
     """
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        target = 2 * spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
