@@ -255,3 +255,54 @@ def future_features(
     cols = [*keys, "period"] + [c for c in FEATURES if c not in ("trend", "trend_squared", "month_trend", "quarter_trend")]
     cols = [c for c in cols if c not in ("sin_month", "cos_month", "sin_quarter", "cos_quarter")]
     return staged.select(*[F.col(c) for c in cols], *cyclic_features(), *trend_features()).select(*keys, "period", *FEATURES)
+
+
+# The building blocks of ``training_features`` as separate steps, for callers
+# who want one family of features. Every step windows by the series key and
+# period, so a chain of them still shuffles and sorts once.
+
+
+def lag_features(df: DataFrame, keys: Sequence[str] = ("lineup",), lags: Sequence[int] = LAGS) -> DataFrame:
+    """``lag_k``: the actual ``k`` rows earlier in the series (NULL before the start)."""
+    w = _ordered(keys)
+    return df.withColumns({f"lag_{k}": F.lag(F.col("actual").cast("double"), k).over(w) for k in lags})
+
+
+def rolling_mean(df: DataFrame, keys: Sequence[str] = ("lineup",), sizes: Sequence[int] = ROLLING) -> DataFrame:
+    """``rolling_mean_n``: mean of the last ``n`` rows including the current one; short frames allowed."""
+    w = _ordered(keys)
+    y = F.col("actual").cast("double")
+    return df.withColumns({f"rolling_mean_{n}": F.avg(y).over(w.rowsBetween(1 - n, 0)) for n in sizes})
+
+
+def rolling_std(df: DataFrame, keys: Sequence[str] = ("lineup",), sizes: Sequence[int] = ROLLING) -> DataFrame:
+    """``rolling_std_n``: sample std of the same frames; NULL for a one-row frame."""
+    w = _ordered(keys)
+    y = F.col("actual").cast("double")
+    return df.withColumns({f"rolling_std_{n}": F.stddev_samp(y).over(w.rowsBetween(1 - n, 0)) for n in sizes})
+
+
+def diff_features(df: DataFrame, keys: Sequence[str] = ("lineup",), lags: Sequence[int] = DIFFS) -> DataFrame:
+    """``diff_k = y[t] - y[t-k]`` (``diff_2`` is not a second-order difference)."""
+    w = _ordered(keys)
+    y = F.col("actual").cast("double")
+    return df.withColumns({f"diff_{k}": y - F.lag(y, k).over(w) for k in lags})
+
+
+def pct_change_features(df: DataFrame, keys: Sequence[str] = ("lineup",), lags: Sequence[int] = CHANGES) -> DataFrame:
+    """``pct_change_k = y[t] / y[t-k] - 1`` as a fraction; NULL on a zero or missing divisor."""
+    w = _ordered(keys)
+    y = F.col("actual").cast("double")
+    return df.withColumns({f"pct_change_{k}": F.try_divide(y, F.lag(y, k).over(w)) - F.lit(1.0) for k in lags})
+
+
+def impute_features(df: DataFrame, keys: Sequence[str] = ("lineup",)) -> DataFrame:
+    """Fill gaps: lags and rolling means take the whole-series mean; stds, diffs and changes take 0."""
+    mean = F.avg(F.col("actual").cast("double")).over(_series(keys))
+    filled = {}
+    for c in df.columns:
+        if c.startswith("lag_") or c.startswith("rolling_mean_"):
+            filled[c] = F.coalesce(F.col(c), mean)
+        elif c.startswith(("rolling_std_", "diff_", "pct_change_")):
+            filled[c] = _zero_fill(F.col(c))
+    return df.withColumns(filled)
