@@ -288,3 +288,59 @@ def trend_tail(growth: DataFrame, level: str = "site", n: int = 10) -> DataFrame
     return top.select(rank.alias("rank"), level, "period", "total", "growth_pct")
 
 
+
+
+def _month_number(c: str) -> F.Column:
+    return F.year(c) * F.lit(12) + F.month(c)
+
+
+def series_gaps(monthly: DataFrame, keys: Sequence[str] = ("lineup",)) -> DataFrame:
+    """Per series: span, observed months and the months missing inside the span.
+
+    Feature windows count rows, not months, so a series with gaps mixes
+    months in its lags and rolling means; this table shows where. Only
+    months with an actual count as observed. ``largest_gap`` is the longest
+    run of missing months between two observed ones. The window is per
+    series and at most the month span long.
+    """
+    observed = monthly.filter(F.col("actual").isNotNull()).select(*keys, "period")
+    prev = F.lag(_month_number("period")).over(Window.partitionBy(*keys).orderBy("period"))
+    stepped = observed.withColumn("_gap", _month_number("period") - prev - F.lit(1))
+    agg = stepped.groupBy(*keys).agg(
+        F.min("period").alias("first_period"),
+        F.max("period").alias("last_period"),
+        F.count(F.lit(1)).alias("observed_months"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("bigint").alias("largest_gap"),
+    )
+    span = (_month_number("last_period") - _month_number("first_period") + F.lit(1)).cast("bigint")
+    return agg.select(
+        *keys,
+        "first_period",
+        "last_period",
+        span.alias("span_months"),
+        "observed_months",
+        (span - F.col("observed_months")).alias("missing_months"),
+        "largest_gap",
+    )
+
+
+def lineup_site_moves(ledger: DataFrame) -> DataFrame:
+    """Lineups booked at more than one site, with each site's first and last month.
+
+    Site statistics count such a lineup under every site it was booked at,
+    while the monthly series treats it as one series. One row per (lineup,
+    site) of a moving lineup; a NULL site or lineup is a member like any
+    other. The per-lineup count runs over (lineup, site) aggregates, so a
+    lineup's window holds at most its number of sites.
+    """
+    per_site = ledger.groupBy("lineup", "site").agg(
+        F.min("period").alias("first_period"),
+        F.max("period").alias("last_period"),
+        F.count(F.lit(1)).alias("postings"),
+    )
+    sites = F.count(F.lit(1)).over(Window.partitionBy("lineup"))
+    return (
+        per_site.withColumn("sites", sites)
+        .filter(F.col("sites") > 1)
+        .select("lineup", "site", "first_period", "last_period", "postings", "sites")
+    )

@@ -144,3 +144,13 @@ def attach_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.latest_forecasts(spark, folder)
+
+
+def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Months missing inside each lineup's observed span: where row-based features mix months."""
+    return summary.series_gaps(inputs.monthly(spark, folder))
+
+
+def lineup_site_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Lineups that were booked at more than one site, per site with first and last month."""
+    return summary.lineup_site_moves(inputs.current_ledger(spark, folder))

@@ -297,3 +297,27 @@ UNION ALL SELECT 'Number of Sites', CAST(site_count AS VARCHAR) FROM k"""
 APPROX_MEMBER_COUNTS_EXACT_SQL = f"""WITH {CURRENT}
 SELECT profile, count(DISTINCT lineup) AS lineups_approx, count(DISTINCT site) AS sites_approx
 FROM current_ledger GROUP BY profile"""
+
+SERIES_GAPS_SQL = f"""WITH {CURRENT},
+stepped AS (
+  SELECT lineup, period,
+    (year(period) * 12 + month(period))
+      - lag(year(period) * 12 + month(period)) OVER (PARTITION BY lineup ORDER BY period) - 1 AS gap
+  FROM observed
+)
+SELECT lineup, min(period) AS first_period, max(period) AS last_period,
+  CAST((year(max(period)) * 12 + month(max(period))) - (year(min(period)) * 12 + month(min(period))) + 1 AS BIGINT)
+    AS span_months,
+  count(*) AS observed_months,
+  CAST((year(max(period)) * 12 + month(max(period))) - (year(min(period)) * 12 + month(min(period))) + 1 AS BIGINT)
+    - count(*) AS missing_months,
+  CAST(coalesce(max(gap), 0) AS BIGINT) AS largest_gap
+FROM stepped GROUP BY lineup"""
+
+LINEUP_SITE_MOVES_SQL = f"""WITH {CURRENT},
+per_site AS (
+  SELECT lineup, site, min(period) AS first_period, max(period) AS last_period, count(*) AS postings
+  FROM current_ledger GROUP BY lineup, site
+),
+counted AS (SELECT *, count(*) OVER (PARTITION BY lineup) AS sites FROM per_site)
+SELECT lineup, site, first_period, last_period, postings, sites FROM counted WHERE sites > 1"""
