@@ -21,11 +21,11 @@ __all__ = ["LedgerInputs", "read_table"]
 
 
 def raw_actuals(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "ledger_actuals", spread=True)
+    return read_table(spark, folder, "ledger_actuals", spread_by=ingest.LINE_KEY)
 
 
 def raw_plans(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "ledger_plans", spread=True)
+    return read_table(spark, folder, "ledger_plans", spread_by=ingest.LINE_KEY)
 
 
 def clean_actuals(spark: SparkSession, folder: str) -> DataFrame:
