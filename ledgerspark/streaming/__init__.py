@@ -5,7 +5,9 @@ from ledgerspark.streaming.ledger_stream import (
     current_ledger,
     monthly_totals,
     quarantine,
+    read_landing,
     run_ledger_stream,
+    start_current_stream,
     start_ledger_stream,
 )
 
@@ -14,6 +16,8 @@ __all__ = [
     "current_ledger",
     "monthly_totals",
     "quarantine",
+    "read_landing",
     "run_ledger_stream",
+    "start_current_stream",
     "start_ledger_stream",
 ]
