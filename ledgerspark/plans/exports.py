@@ -70,7 +70,7 @@ def hierarchy_report_bundle(spark: SparkSession, folder: str, out_dir: str | Non
     """
     out = out_dir or run_folder(spark, "hierarchy_report_bundle")
     current = inputs.current_ledger(spark, folder)
-    current.write.mode("overwrite").parquet(f"{out}/current_ledger")
+    current.write.mode("errorifexists").parquet(f"{out}/current_ledger")
     cur = spark.read.parquet(f"{out}/current_ledger")
     tables = {
         "hierarchy_report": summary.hierarchy_report(cur),

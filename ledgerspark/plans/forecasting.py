@@ -129,5 +129,5 @@ def forecast_all_series(spark: SparkSession, folder: str, out_dir: str | None =
     wide = join_keys(tl, feature_rows, ["lineup", "period", "row_type"], "left")
     write_timeline(wide, f"{out}/timeline_with_features", with_features=True)
     write_forecasts(forecast, f"{out}/forecasts")
-    fc.scorecard_from_predictions(predictions).write.mode("overwrite").parquet(f"{out}/scorecard")
+    fc.scorecard_from_predictions(predictions).write.mode("errorifexists").parquet(f"{out}/scorecard")
     return tl

@@ -15,8 +15,8 @@ def ingest_actuals(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Validate raw actuals lines, write the clean ledger and the quarantine, return the clean ledger."""
     out = out_dir or run_folder(spark, "ingest_actuals")
     raw = inputs.raw_actuals(spark, folder)
-    ingest.quarantined_actuals(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
-    ingest.ingest_actuals(raw).write.mode("overwrite").parquet(f"{out}/clean_ledger")
+    ingest.quarantined_actuals(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    ingest.ingest_actuals(raw).write.mode("errorifexists").parquet(f"{out}/clean_ledger")
     return spark.read.parquet(f"{out}/clean_ledger")
 
 
@@ -32,8 +32,8 @@ def ingest_plans(spark: SparkSession, folder: str, out_dir: str | None = None) -
     """Validate plan lines, write the plan quarantine and the current plan table, return the plans."""
     out = out_dir or run_folder(spark, "ingest_plans")
     raw = inputs.raw_plans(spark, folder)
-    ingest.quarantined_actuals(raw, "plan_text").write.mode("overwrite").parquet(f"{out}/quarantine")
-    ingest.ingest_plans(raw).write.mode("overwrite").parquet(f"{out}/current_plan")
+    ingest.quarantined_actuals(raw, "plan_text").write.mode("errorifexists").parquet(f"{out}/quarantine")
+    ingest.ingest_plans(raw).write.mode("errorifexists").parquet(f"{out}/current_plan")
     return spark.read.parquet(f"{out}/current_plan")
 
 

@@ -51,5 +51,5 @@ def risk_report(spark: SparkSession, folder: str, out_dir: str | None = None) ->
         ["lineup"],
     )
     table = materialize(report, f"{out}/risk")
-    risk.forecast_histogram(draws).write.mode("overwrite").parquet(f"{out}/histogram")
+    risk.forecast_histogram(draws).write.mode("errorifexists").parquet(f"{out}/histogram")
     return table

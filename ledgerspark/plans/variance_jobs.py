@@ -92,8 +92,8 @@ def variance_report(
     out = out_dir or run_folder(spark, "variance_report")
     raw_actuals = inputs.raw_actuals(spark, folder)
     raw_plans = inputs.raw_plans(spark, folder)
-    ingest.quarantined_actuals(raw_actuals).write.mode("overwrite").parquet(f"{out}/quarantine_actuals")
-    ingest.quarantined_actuals(raw_plans, "plan_text").write.mode("overwrite").parquet(f"{out}/quarantine_plans")
+    ingest.quarantined_actuals(raw_actuals).write.mode("errorifexists").parquet(f"{out}/quarantine_actuals")
+    ingest.quarantined_actuals(raw_plans, "plan_text").write.mode("errorifexists").parquet(f"{out}/quarantine_plans")
     clean = materialize(ingest.ingest_actuals(raw_actuals), f"{out}/clean_ledger")
     current = materialize(ledger.merge_restated_actuals(clean), f"{out}/current_ledger")
     plans = materialize(ingest.ingest_plans(raw_plans), f"{out}/current_plan")
@@ -101,10 +101,10 @@ def variance_report(
     forecasts = ledger.latest_forecasts(inputs.read_table(spark, folder, "saved_forecasts"))
     with_plan = timeline.attach_plan(forecasts, plans).select("lineup", "period", "forecast", "plan")
     tl = timeline.build_timeline(ledger.observed_series(monthly), with_plan, ledger.attach_dimensions(current))
-    tl.write.mode("overwrite").parquet(f"{out}/timeline")
+    tl.write.mode("errorifexists").parquet(f"{out}/timeline")
     baseline = variance.seasonal_baseline(monthly)
     detail = materialize(variance.variance_detail(with_plan, baseline, year), f"{out}/variance_detail")
-    variance.variance_by_series(detail).write.mode("overwrite").parquet(f"{out}/variance_by_series")
+    variance.variance_by_series(detail).write.mode("errorifexists").parquet(f"{out}/variance_by_series")
     overall = materialize(variance.variance_overall(detail), f"{out}/variance_overall")
     return materialize(variance.variance_flags(overall), f"{out}/variance_flags")
 

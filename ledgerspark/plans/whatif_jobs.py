@@ -44,5 +44,5 @@ def stress_report(spark: SparkSession, folder: str, out_dir: str | None = None)
     params = _params(spark, folder, "stress_params")
     bases = inputs.bases(spark, folder)
     impact = materialize(whatif.stress_impact(bases, params), f"{out}/stress_impact")
-    whatif.stress_path(impact, bases).write.mode("overwrite").parquet(f"{out}/stress_path")
+    whatif.stress_path(impact, bases).write.mode("errorifexists").parquet(f"{out}/stress_path")
     return whatif.stress_report(impact, params)

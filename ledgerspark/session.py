@@ -64,7 +64,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     the whole upstream plan.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
