@@ -96,3 +96,36 @@ def forecast_span(forecast: DataFrame) -> DataFrame:
         F.min("period").alias("first_period"),
         F.max("period").alias("last_period"),
     )
+
+
+def plan_coverage(forecast: DataFrame, plans: DataFrame, observed: DataFrame, year: int) -> DataFrame:
+    """Per lineup in ``year``: forecast and planned months, and the months one has without the other.
+
+    Explains variance rows with a NULL plan (``forecast_without_plan``) and
+    plans that no forecast meets (``plan_without_forecast``, e.g. for
+    lineups with no history yet); ``has_actuals`` tells whether the lineup
+    has any observed month. Months are compared per (lineup, period) with a
+    full outer join of two tables with one row per key, so nothing fans out.
+    """
+    start, end = F.lit(f"{year:04d}-01-01").cast("date"), F.lit(f"{year + 1:04d}-01-01").cast("date")
+    in_year = (F.col("period") >= start) & (F.col("period") < end)
+    f = forecast.filter(in_year).select("lineup", "period", F.lit(True).alias("_f")).dropDuplicates(["lineup", "period"])
+    p = plans.filter(in_year).select("lineup", "period", F.lit(True).alias("_p"))
+    both = join_keys(f, p, ["lineup", "period"], "full")
+    has_f, has_p = F.col("_f").isNotNull(), F.col("_p").isNotNull()
+    per_lineup = both.groupBy("lineup").agg(
+        F.count_if(has_f).alias("forecast_months"),
+        F.count_if(has_p).alias("planned_months"),
+        F.count_if(has_f & ~has_p).alias("forecast_without_plan"),
+        F.count_if(has_p & ~has_f).alias("plan_without_forecast"),
+    )
+    seen = observed.select("lineup").distinct().withColumn("has_actuals", F.lit(True))
+    labelled = join_keys(per_lineup, seen, ["lineup"], "left")
+    return labelled.select(
+        "lineup",
+        "forecast_months",
+        "planned_months",
+        "forecast_without_plan",
+        "plan_without_forecast",
+        F.coalesce(F.col("has_actuals"), F.lit(False)).alias("has_actuals"),
+    )

@@ -311,3 +311,23 @@ SELECT s.stress_id, p.stress_name, count(*) AS series, sum(s.net_impact) AS tota
   CASE WHEN p.stress_factors IS NULL THEN NULL ELSE array_to_string(p.stress_factors, ', ') END AS factors
 FROM stress s JOIN stress_params p USING (stress_id)
 GROUP BY s.stress_id, p.stress_name, p.stress_factors"""
+
+PLAN_COVERAGE_SQL = f"""WITH {CURRENT}, {PLANS}, {LATEST},
+f AS (SELECT DISTINCT lineup, period FROM latest WHERE period >= DATE '2026-01-01' AND period < DATE '2027-01-01'),
+p AS (SELECT lineup, period FROM plans WHERE period >= DATE '2026-01-01' AND period < DATE '2027-01-01'),
+both_sides AS (
+  SELECT coalesce(f.lineup, p.lineup) AS lineup, f.period IS NOT NULL AS has_f, p.period IS NOT NULL AS has_p
+  FROM f FULL OUTER JOIN p ON f.lineup IS NOT DISTINCT FROM p.lineup AND f.period = p.period
+),
+per_lineup AS (
+  SELECT lineup,
+    count(*) FILTER (WHERE has_f) AS forecast_months,
+    count(*) FILTER (WHERE has_p) AS planned_months,
+    count(*) FILTER (WHERE has_f AND NOT has_p) AS forecast_without_plan,
+    count(*) FILTER (WHERE has_p AND NOT has_f) AS plan_without_forecast
+  FROM both_sides GROUP BY lineup
+),
+seen AS (SELECT DISTINCT lineup FROM observed)
+SELECT l.lineup, l.forecast_months, l.planned_months, l.forecast_without_plan, l.plan_without_forecast,
+  s.lineup IS NOT NULL OR (l.lineup IS NULL AND EXISTS (SELECT 1 FROM seen WHERE lineup IS NULL)) AS has_actuals
+FROM per_lineup l LEFT JOIN seen s ON l.lineup = s.lineup"""

@@ -116,3 +116,10 @@ def closed_year_variance(
     return variance.closed_year_variance(
         inputs.observed(spark, folder), inputs.current_plans(spark, folder), saved, year, run_id
     )
+
+
+def plan_coverage(spark: SparkSession, folder: str, year: int = PLAN_YEAR) -> DataFrame:
+    """Per lineup in the plan year: forecast months without a plan and plans without a forecast."""
+    return timeline.plan_coverage(
+        inputs.latest_forecasts(spark, folder), inputs.current_plans(spark, folder), inputs.observed(spark, folder), year
+    )
