@@ -344,3 +344,19 @@ def lineup_site_moves(ledger: DataFrame) -> DataFrame:
         .filter(F.col("sites") > 1)
         .select("lineup", "site", "first_period", "last_period", "postings", "sites")
     )
+
+
+def currency_variants(ledger: DataFrame) -> DataFrame:
+    """Per lineup and exact ``token`` spelling: spend and postings of the current ledger.
+
+    Amounts are never converted between currencies, and extracts spell the
+    same code with different case and spaces; this table shows which lineups
+    mix spellings (``spellings`` > 1) before their spend is summed. The
+    per-lineup count runs over (lineup, token) aggregates.
+    """
+    per_token = ledger.groupBy("lineup", "token").agg(
+        F.sum("actual").cast(MONEY_SUM).alias("spend"),
+        F.count(F.lit(1)).alias("postings"),
+    )
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("lineup"))
+    return per_token.withColumn("spellings", spellings).select("lineup", "token", "spend", "postings", "spellings")

@@ -129,3 +129,25 @@ def plan_coverage(forecast: DataFrame, plans: DataFrame, observed: DataFrame, ye
         "plan_without_forecast",
         F.coalesce(F.col("has_actuals"), F.lit(False)).alias("has_actuals"),
     )
+
+
+def forecast_run_comparison(saved: DataFrame, earlier_run: int, later_run: int) -> DataFrame:
+    """Two saved runs' forecasts side by side per (lineup, period), with the later minus the earlier.
+
+    Copies of a published row count once; a month only one run covers keeps
+    the other side NULL. Each side has one row per key, so the full outer
+    join never fans out.
+    """
+
+    def run(run_id: int, name: str) -> DataFrame:
+        rows = saved.filter(F.col("run_id") == run_id).select("lineup", "period", "forecast")
+        return rows.dropDuplicates(["lineup", "period"]).withColumnRenamed("forecast", name)
+
+    both = join_keys(run(earlier_run, "earlier_forecast"), run(later_run, "later_forecast"), ["lineup", "period"], "full")
+    return both.select(
+        "lineup",
+        "period",
+        "earlier_forecast",
+        "later_forecast",
+        (F.col("later_forecast") - F.col("earlier_forecast")).alias("change"),
+    )

@@ -331,3 +331,10 @@ seen AS (SELECT DISTINCT lineup FROM observed)
 SELECT l.lineup, l.forecast_months, l.planned_months, l.forecast_without_plan, l.plan_without_forecast,
   s.lineup IS NOT NULL OR (l.lineup IS NULL AND EXISTS (SELECT 1 FROM seen WHERE lineup IS NULL)) AS has_actuals
 FROM per_lineup l LEFT JOIN seen s ON l.lineup = s.lineup"""
+
+FORECAST_RUN_COMPARISON_SQL = """WITH
+a AS (SELECT DISTINCT lineup, period, forecast FROM saved_forecasts WHERE run_id = 1001),
+b AS (SELECT DISTINCT lineup, period, forecast FROM saved_forecasts WHERE run_id = 1002)
+SELECT coalesce(a.lineup, b.lineup) AS lineup, coalesce(a.period, b.period) AS period,
+  a.forecast AS earlier_forecast, b.forecast AS later_forecast, b.forecast - a.forecast AS change
+FROM a FULL OUTER JOIN b ON a.lineup IS NOT DISTINCT FROM b.lineup AND a.period = b.period"""

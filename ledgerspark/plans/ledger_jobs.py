@@ -154,3 +154,8 @@ def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def lineup_site_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Lineups that were booked at more than one site, per site with first and last month."""
     return summary.lineup_site_moves(inputs.current_ledger(spark, folder))
+
+
+def currency_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lineup, each exact token spelling with its spend and postings."""
+    return summary.currency_variants(inputs.current_ledger(spark, folder))

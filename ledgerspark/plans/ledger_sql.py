@@ -321,3 +321,10 @@ per_site AS (
 ),
 counted AS (SELECT *, count(*) OVER (PARTITION BY lineup) AS sites FROM per_site)
 SELECT lineup, site, first_period, last_period, postings, sites FROM counted WHERE sites > 1"""
+
+CURRENCY_VARIANTS_SQL = f"""WITH {CURRENT},
+per_token AS (
+  SELECT lineup, token, CAST(sum(actual) AS DECIMAL(28,2)) AS spend, count(*) AS postings
+  FROM current_ledger GROUP BY lineup, token
+)
+SELECT lineup, token, spend, postings, count(*) OVER (PARTITION BY lineup) AS spellings FROM per_token"""

@@ -123,3 +123,13 @@ def plan_coverage(spark: SparkSession, folder: str, year: int = PLAN_YEAR) -> Da
     return timeline.plan_coverage(
         inputs.latest_forecasts(spark, folder), inputs.current_plans(spark, folder), inputs.observed(spark, folder), year
     )
+
+
+LATER_RUN = 1002
+
+
+def forecast_run_comparison(
+    spark: SparkSession, folder: str, earlier_run: int = EARLIER_RUN, later_run: int = LATER_RUN
+) -> DataFrame:
+    """How a re-forecast moved: the earlier and later saved runs per lineup and month."""
+    return timeline.forecast_run_comparison(inputs.read_table(spark, folder, "saved_forecasts"), earlier_run, later_run)
