@@ -19,7 +19,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     around = both.toDF("node", "other")
     least = around.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
     larger = around.where("other > node").join(least, "node")
-    return larger.select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
+    return larger.select(F.col("other").alias("high"), F.col("least").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

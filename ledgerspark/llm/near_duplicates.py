@@ -152,7 +152,8 @@ def _confirmed_links(documents: DataFrame, clusters: DataFrame, width: int, perc
             linked = link_block(group["text"].tolist(), group["first"].to_numpy(bool), width, percent)
             yield pd.DataFrame({"a": ids, "b": ids[linked]}).query("a != b")
 
-    texts = documents.select("doc_id", "text").join(pairs, "doc_id")
+    # cluster members grow with the corpus, so they are never broadcast
+    texts = documents.select("doc_id", "text").join(pairs.hint("merge"), "doc_id")
     return texts.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(link, "a long, b long")
 
 
