@@ -16,7 +16,7 @@ import numpy as np
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = 1
 #: Pieces remembered by one process; beyond that it starts afresh.
-MEMORY = 400_000
+MEMORY = 1_000_000
 
 
 def vocabulary_path(folder: str | None = None, name: str = WORD_VOCABULARY) -> str:
