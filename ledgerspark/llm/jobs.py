@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.decontamination import find_benchmark_items
 from ledgerspark.llm.near_duplicates import near_duplicates
 from ledgerspark.llm.packing import pack_documents
 from ledgerspark.llm.page_text import extract_main_text
@@ -28,6 +29,11 @@ def context_limit_totals(spark: SparkSession, folder: str) -> DataFrame:
     return context_limits(length_histogram(read_table(spark, folder, "documents"), vocabulary_path()))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts, places, and a digest of the places of known forms."""
     found = find_secrets(read_table(spark, folder, "documents"), run_folder(spark, "secrets"))

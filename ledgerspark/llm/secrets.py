@@ -65,6 +65,10 @@ def _spans(text: Column, pattern: str, kind: int, keep=None) -> Column:
     return F.filter(spans, keep) if keep else spans
 
 
+def _quoted(column: str) -> Column:
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def _long_value(span: Column) -> Column:
     return F.length(F.regexp_extract(span["match"], ASSIGNMENT, 2)) >= 6
 
@@ -133,7 +137,7 @@ def discovery_cuts(tested: DataFrame, rate: float = RATE) -> DataFrame:
     return cuts.agg(F.map_from_entries(F.collect_list(F.struct("band", "cut"))).alias("cuts"))
 
 
-def find_secrets(documents: DataFrame, folder: str, rate: float = RATE) -> DataFrame:
+def find_secrets(documents: DataFrame, folder: str, rate: float = RATE, keep_documents: bool = False) -> DataFrame:
     """Secrets in every whole text, one row for each row of `documents`.
 
     Returns doc_id, base and spans: arrays of (start, end, kind) with places in code points,
@@ -142,27 +146,44 @@ def find_secrets(documents: DataFrame, folder: str, rate: float = RATE) -> DataF
     strings with both letters and digits are tested. A null text counts as empty; other
     columns are ignored and repeated rows come back repeated. `folder` is a fresh shared
     folder for what the patterns find, so that texts are searched once.
+    With `keep_documents` the whole row comes back as `document` in place of doc_id.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.concat(_spans(text, ASSIGNMENT, 0, _long_value), _spans(text, ACCESS, 1), _spans(text, HEX, 2))
     mixed = lambda s: s["match"].rlike("[0-9]") & s["match"].rlike("[A-Za-z]")
     free = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     place = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
-    found = documents.select("doc_id", F.array_sort(base).alias("base"), _spans(text, CANDIDATE, 3, mixed).alias("long"))
+    row = F.struct(*map(_quoted, documents.columns if keep_documents else ["doc_id"])).alias("document")
+    found = documents.select(row, F.array_sort(base).alias("base"), _spans(text, CANDIDATE, 3, mixed).alias("long"))
     tested = F.transform(
         F.filter("long", free), lambda s: F.struct(place(s).alias("place"), s["match"].alias("match"), word_likeness(s["match"]).alias("p_value"))
     )
-    found = materialize(found.select("doc_id", F.transform("base", place).alias("base"), tested.alias("tested")), f"{folder}/found")
+    found = materialize(found.select("document", F.transform("base", place).alias("base"), tested.alias("tested")), f"{folder}/found")
 
     cuts = discovery_cuts(found.select(F.explode("tested").alias("t")).select("t.match", "t.p_value"), rate)
     cut = lambda t: F.element_at("cuts", _band(t["match"]))
     random = F.filter("tested", lambda t: F.coalesce(_step(t["p_value"]) >= cut(t), F.lit(False)))
     # the cuts are one row
     return found.join(F.broadcast(cuts)).select(
-        "doc_id", "base", F.array_sort(F.concat("base", F.transform(random, lambda t: t["place"]))).alias("spans")
+        "document" if keep_documents else "document.doc_id",
+        "base",
+        F.array_sort(F.concat("base", F.transform(random, lambda t: t["place"]))).alias("spans"),
     )
 
 
+def redact(text: Column, spans: Column, marker: str = "[secret]") -> Column:
+    """The text with a marker in place of each run of overlapping spans."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(state: Column, span: Column) -> Column:
+        between = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(marker))
+        apart = (span["start"] >= state["at"]) | (state["at"] == 0)
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(apart, between).otherwise(state["out"]).alias("out"))
+
+    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+
+
 def spans_text(spans: Column) -> Column:
     """Spans as kind:start:end, joined by commas."""
     names = F.array(*map(F.lit, KINDS))
