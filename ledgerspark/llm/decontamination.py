@@ -42,11 +42,14 @@ def template(words: Column) -> Column:
     """
 
     def one(word: Column, i: Column) -> Column:
-        before = F.when(i > 0, words[i - 1])
+        before = F.get(words, i - 1)
+        # most words: lower case after another word; the tests below would say the same, at more cost
+        ordinary = F.ascii(word).between(97, 122) & (F.coalesce(F.ascii(before), F.lit(97)) >= 65)
         starts = word.rlike(r"^[.!?]")
         plain = F.lower(F.when(starts, F.regexp_replace(word, r"^[.!?]\s+", "")).otherwise(word))
         return (
-            F.when(word.rlike(r"\p{N}"), NUMBER)
+            F.when(ordinary, F.lower(word))
+            .when(word.rlike(r"\p{N}"), NUMBER)
             .when((i > 0) & word.rlike(r"^\p{Lu}\p{Ll}"), NAME)
             .when(before.rlike(r"\p{N}") & plain.isin(UNITS), UNIT)
             .otherwise(plain)
