@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from ledgerspark.schema import MONEY
 
 # Day first with '-' or '/' used consistently, e.g. 1-3-2024, 01/03/2024.
-DAY_FIRST = r"^([0-9]{1,2})([-/])([0-9]{1,2})\2([0-9]{4})( 00:00:00)?$"
+DAY_FIRST = r"^([0-9]{1,2})([-/])([0-9]{1,2})\2([0-9]{4})( 00:00:00)?\z"
 # ISO order, e.g. 2024-03-01 or 2024-3-1, optionally with 00:00:00.
-YEAR_FIRST = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( 00:00:00)?$"
+YEAR_FIRST = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( 00:00:00)?\z"
 # Optional minus, digits, and optionally a point with one or two digits.
-AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _iso(year: Column, month: Column, day: Column) -> Column:

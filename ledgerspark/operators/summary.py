@@ -194,18 +194,31 @@ def level_monthly_totals(ledger: DataFrame, levels: Sequence[str] = ("profile",
     return long.groupBy("level", "member", "period").agg(F.sum("actual").cast(MONEY_SUM).alias("total"))
 
 
-def spend_pivot(ledger: DataFrame, level: str, members: Sequence[str]) -> DataFrame:
-    """Month by member matrix of spend sums; empty cells are 0.
+def spend_pivot(ledger: DataFrame, level: str) -> DataFrame:
+    """Month by member matrix of spend sums, with a column for every member; empty cells are 0.
 
-    ``members`` names the columns explicitly, so Spark need not scan for the
-    distinct values first and the width of the result is the caller's choice.
+    The sums per month and member are worked out once; their member names, as many
+    as the result has columns, fix its width. A null member is called ``(none)``.
+    Names that an earlier column has in another case get a number behind them,
+    since column names ignore case.
     """
-    wide = ledger.groupBy("period").pivot(level, list(members)).agg(F.sum("actual"))
-    filled = wide.select(
-        "period",
-        *[F.coalesce(F.col(f"`{m}`"), F.lit(0)).cast(MONEY_SUM).alias(m) for m in members],
-    )
-    return filled
+    sums = cut_lineage(ledger.groupBy("period", F.col(level).alias("member")).agg(F.sum("actual").alias("actual")))
+    members = sorted((r["member"] for r in sums.select("member").distinct().collect()), key=lambda m: (m is None, m or ""))
+    names: list[str] = []
+    taken = {"period"}
+    for member in members:
+        name, number = "(none)" if member is None else member, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{member} ({number})"
+        taken.add(name.lower())
+        names.append(name)
+    cells = [
+        F.coalesce(F.sum(F.when(F.col("member").eqNullSafe(F.lit(member)), F.col("actual"))), F.lit(0)).cast(MONEY_SUM).alias(name)
+        for member, name in zip(members, names, strict=True)
+    ]
+    months = sums.groupBy("period")
+    return months.agg(*cells) if cells else sums.select("period")
 
 
 def lineup_month_values(ledger: DataFrame, levels: Sequence[str]) -> DataFrame:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerspark.operators import distribution, ingest, ledger, summary
+from ledgerspark.operators import currency, distribution, ingest, ledger, summary
 from ledgerspark.plans import inputs
 from ledgerspark.session import run_folder
 from ledgerspark.sources.sinks import write_kpis
@@ -93,21 +92,9 @@ def month_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return summary.month_extremes(inputs.current_ledger(spark, folder))
 
 
-def spend_pivot(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
-    """Month by profile matrix for the ``top`` profiles by total spend.
-
-    Only the ``top`` profile names (a bounded handful of rows) reach the
-    driver; they fix the pivot's columns.
-    """
-    current = inputs.current_ledger(spark, folder)
-    chosen = (
-        summary.level_totals(current, "profile")
-        .filter(F.col("profile").isNotNull() & F.col("total").isNotNull())
-        .orderBy(F.col("total").desc(), F.col("profile"))
-        .limit(top)
-        .collect()
-    )
-    return summary.spend_pivot(current, "profile", [r["profile"] for r in chosen])
+def spend_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by profile matrix of spend, every profile included."""
+    return summary.spend_pivot(inputs.current_ledger(spark, folder), "profile")
 
 
 def hierarchy_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,3 +146,12 @@ def lineup_site_moves(spark: SparkSession, folder: str) -> DataFrame:
 def currency_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Per lineup, each exact token spelling with its spend and postings."""
     return summary.currency_variants(inputs.current_ledger(spark, folder))
+
+
+def token_normalised_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return currency.spend_by_currency(inputs.clean_actuals(spark, folder))
+
+
+def reporting_currency_spend(spark: SparkSession, folder: str) -> DataFrame:
+    rates = inputs.read_table(spark, folder, "exchange_rates")
+    return currency.in_reporting_currency(token_normalised_spend(spark, folder), rates)

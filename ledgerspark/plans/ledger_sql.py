@@ -290,7 +290,7 @@ k AS (SELECT count(*) AS record_count, sum(actual) AS total_spend,
              count(DISTINCT lineup) AS lineup_count, count(DISTINCT site) AS site_count FROM current_ledger)
 SELECT 'Total Records' AS metric, CAST(record_count AS VARCHAR) AS value FROM k
 UNION ALL SELECT 'Total Spending', '$' || format('{{:,}}', CAST(round(total_spend, 0) AS HUGEINT)) FROM k
-UNION ALL SELECT 'Average Monthly', '$' || format('{{:,}}', CAST(round(CAST(avg_per_row AS DECIMAL(38,6)), 0) AS HUGEINT)) FROM k
+UNION ALL SELECT 'Average Monthly', '$' || format('{{:,}}', CAST(round(avg_per_row, 0) AS HUGEINT)) FROM k
 UNION ALL SELECT 'Number of Lineups', CAST(lineup_count AS VARCHAR) FROM k
 UNION ALL SELECT 'Number of Sites', CAST(site_count AS VARCHAR) FROM k"""
 

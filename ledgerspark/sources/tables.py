@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -13,6 +11,7 @@ TABLES = (
     "series_bases",
     "scenario_params",
     "stress_params",
+    "exchange_rates",
 )
 
 
@@ -20,23 +19,10 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` (one Parquet file or directory per table).
 
     Parquet keeps filters and projections pushed into the scan, so callers
     select and filter freely without reading unused columns.
-
-    A scan gets one task per row group at most. With ``spread_by``, a table
-    whose scan has fewer partitions than twice the cluster's cores (a few
-    large row groups) is hash-partitioned on those columns before any work,
-    so parsing and de-duplication on that key use every core and need no
-    second shuffle. Such a table is small by construction; a table stored as
-    many row groups, as a large extract history is, is read as it stands and
-    keeps map-side combining before its first shuffle.
     """
-    df = spark.read.parquet(table_path(folder, name))
-    if spread_by:
-        target = 2 * spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target, *spread_by)
-    return df
+    return spark.read.parquet(table_path(folder, name))
