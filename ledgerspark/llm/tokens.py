@@ -3,7 +3,8 @@
 The word vocabulary never joins characters across white space: its normaliser
 and its split pattern work within a run of other characters. So the ids of a
 text are those of its white-space separated pieces in a row, and each process
-encodes a piece once and then looks it up.
+encodes a piece once and then looks it up. Nor does it join letters and the
+punctuation behind them, so a word is encoded once for all its endings.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ import numpy as np
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = 1
 #: Pieces remembered by one process; beyond that it starts afresh.
-MEMORY = 1_000_000
+MEMORY = 700_000
+#: Punctuation split off a word: all of ASCII but the apostrophe of contractions and the brackets of special tokens.
+ENDING = "!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 
 
 def vocabulary_path(folder: str | None = None, name: str = WORD_VOCABULARY) -> str:
@@ -24,6 +27,16 @@ def vocabulary_path(folder: str | None = None, name: str = WORD_VOCABULARY) -> s
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def word_and_ending(piece: str) -> tuple[str, str]:
+    """Two parts with the same ids as the piece; the second is often empty."""
+    word = piece.rstrip(ENDING)
+    if not word[-1:].isalpha():
+        return piece, ""
+    ending = piece[len(word) :]
+    # the vocabulary is lower case; beyond ASCII that depends on how accents are written
+    return (word.lower() if word.isascii() and word.isalpha() else word), ending
+
+
 class TextEncoder:
     """Encodes texts without added special tokens and ends each with an end-of-text id."""
 
@@ -35,6 +48,7 @@ class TextEncoder:
         self._end = np.array([end], "<u4").tobytes()
         self._memory = memory
         self._known: dict[bytes, bytes] = {}
+        self._words: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit numbers; null counts as empty."""
@@ -44,9 +58,13 @@ class TextEncoder:
         if new:
             if len(known) > self._memory:
                 known.clear()
+                self._words = {"": b""}
                 new = list(set(pieces))
-            found = self._tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
-            known.update((piece, np.array(x.ids, "<u4").tobytes()) for piece, x in zip(new, found, strict=True))
+            words, parts = self._words, [word_and_ending(piece.decode()) for piece in new]
+            unseen = list({part for pair in parts for part in pair if part not in words})
+            found = self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
+            words.update((part, np.array(x.ids, "<u4").tobytes()) for part, x in zip(unseen, found, strict=True))
+            known.update((piece, words[word] + words[ending]) for piece, (word, ending) in zip(new, parts, strict=True))
         return b"".join([known[piece] for piece in pieces]) + self._end
 
 

@@ -16,7 +16,7 @@ from ledgerspark.llm.tokens import TextEncoder, vocabulary_path
 ODD = [
     None, "", " ", "a", "It's  we'll\tCAN'T", "x\x1cy \x85z w v", "é É ́a H̱",
     "ΟΔΥΣΣΕΥΣ Σ İ ǅ", "<|endoftext|> a<|startoftext|>b < |endoftext|>", "日本語 テスト 12345 １２", "👩‍👩‍👧 🇩🇪!!", "​zero﻿",
-    "a,b;c--d...e", "word " * 5000, "q" * 3000,
+    "a,b;c--d...e", "Word### word### WORD... word'... word…## é### É!! e\u0301!! H\u0331, x<|endoftext|>. a_b_ 12.. don't. '", "=\u0338= a=\u0338", "word " * 5000, "q" * 3000,
 ]
 
 
