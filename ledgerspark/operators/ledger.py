@@ -7,13 +7,15 @@ keeps only the lines of the most recently loaded file that carries the key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.schema import DIMENSIONS, MONEY_SUM, POSTING_KEY
 
 
-def merge_restated_actuals(clean: DataFrame) -> DataFrame:
+def merge_restated_actuals(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Upsert restated and late lines into one current row per posting key.
 
     ``clean`` is the output of ``ingest_actuals``. Two partial aggregations:
@@ -21,20 +23,22 @@ def merge_restated_actuals(clean: DataFrame) -> DataFrame:
     with the latest ``loaded_at`` (ties: greatest ``file_name``) via
     ``max_by``. Lines of older files for the key drop out of every total.
     Neither step needs a whole key in one task, so a hot key stays cheap.
+    With ``by``, each combination of those columns has a ledger of its own.
     """
-    per_file = clean.groupBy(*POSTING_KEY, "file_name").agg(
+    key = [*by, *POSTING_KEY]
+    per_file = clean.groupBy(*key, "file_name").agg(
         F.max("loaded_at").alias("loaded_at"),
         F.sum("actual").cast(MONEY_SUM).alias("actual"),
         F.count(F.lit(1)).alias("line_count"),
     )
-    winner = per_file.groupBy(*POSTING_KEY).agg(
+    winner = per_file.groupBy(*key).agg(
         F.max_by(
             F.struct("actual", "line_count", "file_name", "loaded_at"),
             F.struct("loaded_at", "file_name"),
         ).alias("w")
     )
     return winner.select(
-        *POSTING_KEY,
+        *key,
         F.col("w.actual").alias("actual"),
         F.col("w.line_count").alias("line_count"),
         F.col("w.file_name").alias("file_name"),
@@ -42,14 +46,14 @@ def merge_restated_actuals(clean: DataFrame) -> DataFrame:
     )
 
 
-def monthly_series(ledger: DataFrame) -> DataFrame:
+def monthly_series(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One spend value per (lineup, period) of the current ledger.
 
     ``actual`` sums non-NULL amounts (NULL if all are NULL); ``postings``
     counts ledger rows. Site and profile play no part, so a lineup that moves
     site stays one series. Months without rows are absent, not zero.
     """
-    return ledger.groupBy("lineup", "period").agg(
+    return ledger.groupBy(*by, "lineup", "period").agg(
         F.sum("actual").cast(MONEY_SUM).alias("actual"),
         F.count(F.lit(1)).alias("postings"),
     )

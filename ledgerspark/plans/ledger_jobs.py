@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.operators import currency, distribution, ingest, ledger, summary
 from ledgerspark.plans import inputs
-from ledgerspark.session import run_folder
+from ledgerspark.schema import DIMENSIONS, POSTING_KEY
+from ledgerspark.session import materialize, run_folder
+from ledgerspark.sources.csv import read_ledger_text
 from ledgerspark.sources.sinks import write_kpis
 
 
@@ -36,6 +39,18 @@ def ingest_plans(spark: SparkSession, folder: str, out_dir: str | None = None) -
     return spark.read.parquet(f"{out}/current_plan")
 
 
+def import_ledger_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load ledger CSV files: write records with a bad date or amount aside, return the others.
+
+    Records have no line number, so equal ones are separate postings.
+    """
+    out = out_dir or run_folder(spark, "import_ledger_csv")
+    rows = materialize(ingest.parse_lines(read_ledger_text(spark, path)), f"{out}/records")
+    bad = rows.where(F.col("status").isin(ingest.BAD_DATE, ingest.BAD_AMOUNT))
+    bad.select(*DIMENSIONS, "date_text", "actual_text", F.col("status").alias("reason")).write.parquet(f"{out}/quarantine")
+    return rows.where(F.col("status") == ingest.OK).select(*POSTING_KEY, "actual")
+
+
 def merge_restated_actuals(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.current_ledger(spark, folder)
 
