@@ -10,6 +10,7 @@ from ledgerspark.plans import inputs
 from ledgerspark.schema import DIMENSIONS, POSTING_KEY
 from ledgerspark.session import materialize, run_folder
 from ledgerspark.sources.csv import read_ledger_text
+from ledgerspark.sources.ledger_table import LedgerTable
 from ledgerspark.sources.sinks import write_kpis
 
 
@@ -51,8 +52,11 @@ def import_ledger_csv(spark: SparkSession, path: str, out_dir: str | None = None
     return rows.where(F.col("status") == ingest.OK).select(*POSTING_KEY, "actual")
 
 
-def merge_restated_actuals(spark: SparkSession, folder: str) -> DataFrame:
-    return inputs.current_ledger(spark, folder)
+def merge_restated_actuals(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Upsert the folder's lines into the ledger stored in ``table_dir``, a new one by default; return it."""
+    table = LedgerTable(table_dir or run_folder(spark, "merge_restated_actuals"))
+    table.upsert(inputs.raw_actuals(spark, folder))
+    return table.current(spark)
 
 
 def monthly_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,0 +1,108 @@
+"""The stored current ledger: deliveries of raw lines are upserted month by month.
+
+A load rewrites the months that its lines belong to and leaves all others alone. Every
+load writes into folders of its own and becomes visible by one small file of commits, so
+readers never see half a load, and a load that failed is simply repeated. Readers open
+only the latest version of each month, however many loads came before.
+
+Folders below the root: ``deliveries`` (raw lines with their validation status),
+``lines`` (valid lines), ``current`` (the winning file's totals per posting key),
+``monthly`` (spend per lineup) and ``commits``. One writer at a time. Replaced versions
+stay on disk until their owner removes them.
+"""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerspark.operators import ingest, ledger
+from ledgerspark.schema import DIMENSIONS, POSTING_KEY
+
+_DIMS = ", ".join(f"{d} string" for d in DIMENSIONS)
+_HEAD = "file_name string, line_no bigint, loaded_at timestamp"
+SCHEMAS = {
+    "deliveries": f"{_HEAD}, {_DIMS}, date_text string, actual_text string, period date, actual decimal(18,2), load string, status string",
+    "lines": f"{_HEAD}, {_DIMS}, period date, actual decimal(18,2)",
+    "current": f"{_DIMS}, period date, actual decimal(28,2), line_count bigint, file_name string, loaded_at timestamp",
+    "monthly": "lineup string, period date, actual decimal(28,2), postings bigint",
+    "commits": "number bigint, batch bigint, load string, period date",
+}
+
+
+@dataclass(frozen=True)
+class LedgerTable:
+    """A stored ledger under ``root``, a folder on shared storage."""
+
+    root: str
+
+    def _commits(self, spark: SparkSession) -> DataFrame:
+        path = f"{self.root}/commits"
+        spark.createDataFrame([], SCHEMAS["commits"]).write.mode("ignore").parquet(path)
+        return spark.read.schema(SCHEMAS["commits"]).parquet(path)
+
+    def _months(self, spark: SparkSession, name: str, only: set | None = None) -> DataFrame:
+        """The latest version of each month, or of the months in ``only``."""
+        latest = self._commits(spark).where("period is not null").groupBy("period").agg(F.max_by("load", "number").alias("load"))
+        paths = [
+            f"{self.root}/{name}/load={r.load}/period={r.period}"
+            for r in latest.collect()  # one row per calendar month
+            if only is None or r.period in only
+        ]
+        if not paths:
+            return spark.createDataFrame([], SCHEMAS[name])
+        found = spark.read.schema(SCHEMAS[name]).option("basePath", f"{self.root}/{name}").parquet(*paths)
+        return found.select(*spark.createDataFrame([], SCHEMAS[name]).columns)
+
+    def _write(self, rows: DataFrame, name: str, load: str) -> DataFrame:
+        """Write the months of a load; large months are spread over several tasks."""
+        path = f"{self.root}/{name}/load={load}"
+        rows.hint("rebalance", "period").write.partitionBy("period").parquet(path)
+        return rows.sparkSession.read.schema(SCHEMAS[name]).parquet(path)
+
+    def _commit(self, spark: SparkSession, rows: list[tuple]) -> None:
+        # a single file appears whole or not at all
+        spark.createDataFrame(rows, SCHEMAS["commits"]).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+
+    def upsert(self, raw: DataFrame, batch: int | None = None) -> None:
+        """Merge raw lines into the ledger; lines that it already holds change nothing.
+
+        With ``batch``, the number of a stream's batch, a batch committed before is skipped.
+        """
+        spark, load = raw.sparkSession, uuid.uuid4().hex
+        commits = self._commits(spark)
+        if batch is not None and not commits.where(F.col("batch") == batch).isEmpty():
+            return
+        path = f"{self.root}/deliveries"
+        ingest.parse_lines(ingest.distinct_lines(raw)).write.partitionBy("status").parquet(f"{path}/load={load}")
+        delivered = spark.read.schema(SCHEMAS["deliveries"]).option("basePath", path).parquet(f"{path}/load={load}")
+        valid = delivered.where(F.col("status") == ingest.OK).select(*ingest.RAW_HEAD, *POSTING_KEY, "actual")
+
+        touched = {r.period for r in valid.select("period").distinct().collect()}  # calendar months
+        if touched:
+            lines = ingest.distinct_lines(self._months(spark, "lines", touched).unionByName(valid))
+            current = ledger.merge_restated_actuals(self._write(lines, "lines", load))
+            self._write(ledger.monthly_series(self._write(current, "current", load)), "monthly", load)
+        number = (commits.agg(F.max("number")).first()[0] or 0) + 1
+        self._commit(spark, [(number, batch, load, period) for period in [None, *sorted(touched)]])
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """One row per posting key, as ``merge_restated_actuals`` defines it."""
+        return self._months(spark, "current")
+
+    def monthly(self, spark: SparkSession) -> DataFrame:
+        """Monthly spend per lineup, as ``monthly_series`` defines it."""
+        return self._months(spark, "monthly")
+
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        """Every invalid line so far, once, with the reason."""
+        path = f"{self.root}/deliveries"
+        loads = self._commits(spark).select("load").distinct()
+        bad = F.col("status").isin(ingest.BAD_DATE, ingest.BAD_AMOUNT)
+        rows = spark.read.schema(SCHEMAS["deliveries"]).parquet(path).where(bad).join(loads, "load", "left_semi")
+        return ingest.distinct_lines(rows).select(
+            *ingest.RAW_HEAD, *DIMENSIONS, "date_text", "actual_text", F.col("status").alias("reason")
+        )

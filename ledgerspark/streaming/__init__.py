@@ -1,23 +1,5 @@
 """Structured Streaming jobs that keep the current ledger up to date as lines arrive."""
 
-from ledgerspark.streaming.ledger_stream import (
-    LedgerStore,
-    current_ledger,
-    monthly_totals,
-    quarantine,
-    read_landing,
-    run_ledger_stream,
-    start_current_stream,
-    start_ledger_stream,
-)
+from ledgerspark.streaming.ledger_stream import read_landing, run_ledger_stream, start_ledger_stream
 
-__all__ = [
-    "LedgerStore",
-    "current_ledger",
-    "monthly_totals",
-    "quarantine",
-    "read_landing",
-    "run_ledger_stream",
-    "start_current_stream",
-    "start_ledger_stream",
-]
+__all__ = ["read_landing", "run_ledger_stream", "start_ledger_stream"]
