@@ -92,8 +92,27 @@ def load_quality_by_file(raw: DataFrame, text_col: str = "actual_text") -> DataF
     )
 
 
+def write_classified(raw: DataFrame, path: str, text_col: str = "actual_text", measure: str = "actual") -> tuple[DataFrame, DataFrame]:
+    """Parse raw lines once and write them by status; return the valid and the quarantined ones.
+
+    ``path`` gets a folder per status, so each of the two reads only its own files.
+    """
+    parsed = parse_lines(distinct_lines(raw), text_col, measure)
+    parsed.write.mode("errorifexists").partitionBy("status").parquet(path)
+    written = raw.sparkSession.read.schema(parsed.schema).parquet(path)
+    bad = written.where(F.col("status").isin(BAD_DATE, BAD_AMOUNT))
+    return written.where(F.col("status") == OK), bad.select(
+        *RAW_HEAD, *DIMENSIONS, "date_text", text_col, F.col("status").alias("reason")
+    )
+
+
 def ingest_plans(raw: DataFrame) -> DataFrame:
-    """The current plan: one row per (lineup, period) from validated plan lines.
+    """The current plan of raw plan lines, see ``current_plans``."""
+    return current_plans(parse_lines(raw, "plan_text", "plan"))
+
+
+def current_plans(parsed: DataFrame) -> DataFrame:
+    """The current plan: one row per (lineup, period) from parsed plan lines.
 
     Lines are validated like actuals (``plan_text`` holds the amount); NULL
     plans are ignored. The winning line has the latest ``loaded_at``, then the
@@ -102,16 +121,14 @@ def ingest_plans(raw: DataFrame) -> DataFrame:
     pick is a ``min_by`` aggregate, so a lineup with many plan lines is
     combined map-side; copies of a line cannot change the winner.
     """
-    parsed = parse_lines(raw, "plan_text", "plan").filter(
-        (F.col("status") == OK) & F.col("plan").isNotNull()
-    )
+    planned = parsed.filter((F.col("status") == OK) & F.col("plan").isNotNull())
     carried = ["plan"] + [d for d in DIMENSIONS if d != "lineup"] + ["file_name", "loaded_at"]
     order = F.struct(
         (-F.unix_micros("loaded_at")).alias("newest"),
         F.col("line_no"),
         F.col("file_name"),
     )
-    best = parsed.groupBy("lineup", "period").agg(
+    best = planned.groupBy("lineup", "period").agg(
         F.min_by(F.struct(*carried), order).alias("w")
     )
     return best.select("lineup", "period", *[F.col(f"w.{c}").alias(c) for c in carried])

@@ -14,18 +14,9 @@ from ledgerspark.session import materialize, run_folder
 from ledgerspark.sources.sinks import write_bundle
 
 
-def _manifest(spark: SparkSession, written: dict[str, str]) -> DataFrame:
-    """One row per written table: its name, folder and row count (read back from the files)."""
-    parts = [
-        spark.read.json(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows"
-        )
-        for name, path in written.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _bundle(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> DataFrame:
+    """Write the tables; one row per table with its name, folder and row count."""
+    return spark.createDataFrame(write_bundle(tables, path), "table_name string, path string, rows bigint")
 
 
 def results_bundle_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -33,8 +24,8 @@ def results_bundle_export(spark: SparkSession, folder: str, out_dir: str | None
 
     The current ledger, monthly series, plans, forecasts and bases are each
     computed once and written under the run folder; every table is derived
-    from those copies, and the variance detail is written once for the three
-    tables built on it.
+    from those copies. So are the variance detail, the forests' predictions,
+    the risk levels and the simulated totals, which several tables share.
     """
     out = out_dir or run_folder(spark, "results_bundle")
     src = LedgerInputs(spark, folder, out)
@@ -44,8 +35,25 @@ def results_bundle_export(spark: SparkSession, folder: str, out_dir: str | None
     detail = materialize(
         variance.variance_detail(with_plan, baseline, variance_jobs.PLAN_YEAR), f"{out}/inputs/variance_detail"
     )
+    overall = variance.variance_overall(detail)
     split = feat.chronological_split(feat.training_features(src.observed))
+    future = feat.future_features(src.observed, feat.eligible_series(src.observed))
+    predictions = materialize(fc.fit_predict(fc.scoring_rows(split, future)), f"{out}/inputs/predictions")
+    scorecard = fc.scorecard_from_predictions(predictions)
+    levels = materialize(risk.forecast_risk(src.forecasts), f"{out}/inputs/forecast_risk")
+    draws = materialize(risk.simulate_totals(levels), f"{out}/inputs/draws")
     tables = {
+        "dataset_summary": summary.dataset_summary(cur),
+        "monthly_series": src.monthly,
+        "level_monthly_totals": summary.level_monthly_totals(cur),
+        "spend_share": summary.spend_share(cur, "site"),
+        "timeline": timeline.build_timeline(src.observed, with_plan, src.dimensions),
+        "latest_forecasts": src.forecasts,
+        "forecast_future": predictions.where("role = 'future'").select("lineup", "period", F.col("prediction").alias("forecast")),
+        "model_scorecard": scorecard,
+        "portfolio_scorecard": fc.portfolio_scorecard(scorecard),
+        "forecast_bands": risk.forecast_bands(draws, levels),
+        "forecast_histogram": risk.forecast_histogram(draws),
         "ledger_kpis": summary.ledger_kpis(cur),
         "hierarchy_report": summary.hierarchy_report(cur),
         "growth_rate": summary.growth_rate(summary.level_monthly_totals(cur, ["site"]), "site"),
@@ -53,13 +61,14 @@ def results_bundle_export(spark: SparkSession, folder: str, out_dir: str | None
         "forecast_summary": timeline.forecast_summary(src.forecasts),
         "variance_detail": detail,
         "variance_by_series": variance.variance_by_series(detail),
-        "variance_flags": variance.variance_flags(variance.variance_overall(detail)),
-        "forecast_risk": risk.forecast_risk(src.forecasts),
+        "variance_overall": overall,
+        "variance_flags": variance.variance_flags(overall),
+        "forecast_risk": levels,
         "scenario_impact": whatif.scenario_impact(src.bases, src.table("scenario_params")),
         "stress_impact": whatif.stress_impact(src.bases, src.table("stress_params")),
         "naive_holdout_accuracy": fc.naive_accuracy(split),
     }
-    return _manifest(spark, write_bundle(tables, f"{out}/bundle"))
+    return _bundle(spark, tables, f"{out}/bundle")
 
 
 def hierarchy_report_bundle(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -78,4 +87,4 @@ def hierarchy_report_bundle(spark: SparkSession, folder: str, out_dir: str | Non
         "growth_rate": summary.growth_rate(summary.level_monthly_totals(cur, ["site"]), "site"),
         "seasonal_baseline": variance.seasonal_baseline(ledger.monthly_series(cur)),
     }
-    return _manifest(spark, write_bundle(tables, f"{out}/report"))
+    return _bundle(spark, tables, f"{out}/report")

@@ -42,7 +42,7 @@ def future_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def _shared_observed(spark: SparkSession, folder: str, job: str) -> DataFrame:
     """Observed monthly series written once, for jobs that read them from several branches."""
-    return LedgerInputs(spark, folder, run_folder(spark, job)).observed
+    return materialize(inputs.observed(spark, folder), f"{run_folder(spark, job)}/observed")
 
 
 def _future(observed: DataFrame) -> DataFrame:

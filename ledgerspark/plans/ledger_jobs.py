@@ -15,12 +15,11 @@ from ledgerspark.sources.sinks import write_kpis
 
 
 def ingest_actuals(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Validate raw actuals lines, write the clean ledger and the quarantine, return the clean ledger."""
+    """Validate raw actuals lines, write them with the quarantine apart, return the clean ledger."""
     out = out_dir or run_folder(spark, "ingest_actuals")
-    raw = inputs.raw_actuals(spark, folder)
-    ingest.quarantined_actuals(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    ingest.ingest_actuals(raw).write.mode("errorifexists").parquet(f"{out}/clean_ledger")
-    return spark.read.parquet(f"{out}/clean_ledger")
+    clean, bad = ingest.write_classified(inputs.raw_actuals(spark, folder), f"{out}/lines")
+    bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return clean.select(*ingest.RAW_HEAD, *POSTING_KEY, "actual")
 
 
 def quarantined_actuals(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,10 +33,9 @@ def load_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_plans(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Validate plan lines, write the plan quarantine and the current plan table, return the plans."""
     out = out_dir or run_folder(spark, "ingest_plans")
-    raw = inputs.raw_plans(spark, folder)
-    ingest.quarantined_actuals(raw, "plan_text").write.mode("errorifexists").parquet(f"{out}/quarantine")
-    ingest.ingest_plans(raw).write.mode("errorifexists").parquet(f"{out}/current_plan")
-    return spark.read.parquet(f"{out}/current_plan")
+    valid, bad = ingest.write_classified(inputs.raw_plans(spark, folder), f"{out}/lines", "plan_text", "plan")
+    bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return materialize(ingest.current_plans(valid), f"{out}/current_plan")
 
 
 def import_ledger_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:

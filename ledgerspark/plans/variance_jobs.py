@@ -90,13 +90,12 @@ def variance_report(
     step reads the written copy. Returns the flags.
     """
     out = out_dir or run_folder(spark, "variance_report")
-    raw_actuals = inputs.raw_actuals(spark, folder)
-    raw_plans = inputs.raw_plans(spark, folder)
-    ingest.quarantined_actuals(raw_actuals).write.mode("errorifexists").parquet(f"{out}/quarantine_actuals")
-    ingest.quarantined_actuals(raw_plans, "plan_text").write.mode("errorifexists").parquet(f"{out}/quarantine_plans")
-    clean = materialize(ingest.ingest_actuals(raw_actuals), f"{out}/clean_ledger")
+    clean, bad_actuals = ingest.write_classified(inputs.raw_actuals(spark, folder), f"{out}/actual_lines")
+    planned, bad_plans = ingest.write_classified(inputs.raw_plans(spark, folder), f"{out}/plan_lines", "plan_text", "plan")
+    bad_actuals.write.mode("errorifexists").parquet(f"{out}/quarantine_actuals")
+    bad_plans.write.mode("errorifexists").parquet(f"{out}/quarantine_plans")
     current = materialize(ledger.merge_restated_actuals(clean), f"{out}/current_ledger")
-    plans = materialize(ingest.ingest_plans(raw_plans), f"{out}/current_plan")
+    plans = materialize(ingest.current_plans(planned), f"{out}/current_plan")
     monthly = ledger.monthly_series(current)
     forecasts = ledger.latest_forecasts(inputs.read_table(spark, folder, "saved_forecasts"))
     with_plan = timeline.attach_plan(forecasts, plans).select("lineup", "period", "forecast", "plan")

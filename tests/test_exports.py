@@ -3,28 +3,25 @@
 from __future__ import annotations
 
 from ledgerspark.plans import exports, forecasting, ledger_jobs, risk_jobs, variance_jobs, whatif_jobs
+from tests.compare import diff_rows
 
 
-def test_results_bundle_matches_the_jobs(spark, data_dir):
+JOBS = (forecasting, ledger_jobs, risk_jobs, variance_jobs, whatif_jobs)
+
+
+def test_results_bundle_holds_the_rows_of_the_jobs(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    manifest = {r["table_name"]: r["rows"] for r in exports.results_bundle_export(spark, folder).collect()}
-    jobs = {
-        "ledger_kpis": ledger_jobs.ledger_kpis,
-        "hierarchy_report": ledger_jobs.hierarchy_report,
-        "growth_rate": ledger_jobs.growth_rate,
-        "seasonal_baseline": variance_jobs.seasonal_baseline,
-        "forecast_summary": variance_jobs.forecast_summary,
-        "variance_detail": variance_jobs.variance_detail,
-        "variance_by_series": variance_jobs.variance_by_series,
-        "variance_flags": variance_jobs.variance_flags,
-        "forecast_risk": risk_jobs.forecast_risk,
-        "scenario_impact": whatif_jobs.scenario_impact,
-        "stress_impact": whatif_jobs.stress_impact,
-        "naive_holdout_accuracy": forecasting.naive_holdout_accuracy,
-    }
-    assert set(manifest) == set(jobs)
-    for name, job in jobs.items():
-        assert manifest[name] == job(spark, folder).count(), name
+    manifest = exports.results_bundle_export(spark, folder).collect()
+    assert {"timeline", "forecast_future", "model_scorecard", "forecast_bands", "dataset_summary"} <= {r.table_name for r in manifest}
+    for table in manifest:
+        if table.table_name == "timeline":
+            continue  # its job, build_timeline, writes files of its own and is tested elsewhere
+        job = next(getattr(module, table.table_name) for module in JOBS if hasattr(module, table.table_name))
+        expected = job(spark, folder)
+        exported = spark.read.schema(expected.schema).json(table.path)
+        problems = diff_rows([tuple(r) for r in exported.collect()], [tuple(r) for r in expected.collect()])
+        assert not problems, (table.table_name, problems)
+        assert table.rows == exported.count()
 
 
 def test_report_bundle_matches_the_jobs(spark, data_dir):

@@ -92,11 +92,12 @@ def test_forecast_kpi_and_bundle_writers(spark, scratch):
         ("total", "15.00"),
     ]
 
-    written = write_bundle({"timeline": _timeline(spark)}, os.path.join(scratch, "bundle"))
+    ((name, folder, rows),) = write_bundle({"timeline": _timeline(spark)}, os.path.join(scratch, "bundle"))
+    assert (name, rows) == ("timeline", 3)
     lines = []
-    for f in sorted(os.listdir(written["timeline"])):
+    for f in sorted(os.listdir(folder)):
         if f.endswith(".json"):
-            lines += [json.loads(x) for x in open(os.path.join(written["timeline"], f))]
+            lines += [json.loads(x) for x in open(os.path.join(folder, f))]
     assert len(lines) == 3 and {x["period"] for x in lines} == {"2024-01-01", "2024-02-01", "2024-03-01"}
 
 
