@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 WIDTH, LEAST_WIDTH = 8, 4
 #: Windows in line that make a finding: 13 words, or the whole item where it is shorter.
 ENOUGH = 6
-#: Benchmark windows held by every task at once; a larger benchmark is searched in parts.
+#: Different window hashes held by every task at once; a larger benchmark is searched in parts.
 PART = 1_000_000
 
 #: Units of measure, as written after a number.
@@ -32,6 +32,7 @@ UNITS = (
 
 #: A word or number, with the end of a sentence before it if there is one.
 WORD = r"(?:[.!?]\s+)?(?:\p{N}+(?:[.,]\p{N}+)*|\p{L}+)"
+CAPITAL = r"^\p{Lu}\p{Ll}"
 NUMBER, UNIT, NAME = "#", "#unit", "#name"
 
 
@@ -47,7 +48,7 @@ def template(words: Column) -> Column:
         plain = F.lower(F.when(starts, F.regexp_replace(word, r"^[.!?]\s+", "")).otherwise(word))
         return (
             F.when(word.rlike(r"\p{N}"), NUMBER)
-            .when((i > 0) & word.rlike(r"^\p{Lu}\p{Ll}"), NAME)
+            .when((i > 0) & word.rlike(CAPITAL), NAME)
             .when(before.rlike(r"\p{N}") & plain.isin(UNITS), UNIT)
             .otherwise(plain)
         )
@@ -69,10 +70,14 @@ def _windows(hashes: str, width: int) -> Column:
     return F.when(F.size(hashes) >= width, F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, width))))
 
 
+def _word_hashes() -> Column:
+    return F.transform("template", lambda word: F.xxhash64(word))
+
+
 def _hashed(table: DataFrame, key: str) -> DataFrame:
     """(key, words, template, hashes) of each text."""
     read = table.select(key, _words("text").alias("words")).withColumn("template", template(F.col("words")))
-    return read.withColumn("hashes", F.transform("template", lambda word: F.xxhash64(word)))
+    return read.withColumn("hashes", _word_hashes())
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -81,9 +86,15 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     Windows with more placeholders than words are left out: too many texts have them.
     Items of fewer than `LEAST_WIDTH` words cannot be told from chance and have none.
     """
-    items = _hashed(benchmark, "item_id").where(F.size("words") >= LEAST_WIDTH)
-    of_width = lambda w: items.where(F.least(F.lit(WIDTH), F.size("words")) == w).select(
-        "item_id", "words", "template", F.lit(w).alias("width"), F.posexplode(_windows("hashes", w)).alias("at", "hash")
+    items = _hashed(benchmark, "item_id").where(F.size("words") >= LEAST_WIDTH).withColumn("begins", F.lit(True))
+    # behind other words of a sentence, the capital of an item's first word makes it look like a name
+    inside = F.concat(F.array(F.lit(NAME)), F.slice("template", 2, F.size("template")))
+    behind = items.where(F.col("words")[0].rlike(CAPITAL)).withColumns({"template": inside, "begins": F.lit(False)})
+    items = items.union(behind.withColumn("hashes", _word_hashes()).select(items.columns))
+    of_width = lambda w: (
+        items.where(F.least(F.lit(WIDTH), F.size("words")) == w)
+        .select("item_id", "words", "template", "begins", F.lit(w).alias("width"), F.posexplode(_windows("hashes", w)).alias("at", "hash"))
+        .where("begins or at = 0")
     )
     rows = reduce(DataFrame.union, map(of_width, range(LEAST_WIDTH, WIDTH + 1)))
     offsets = F.sequence(F.lit(0), F.col("width") - 1)
@@ -112,7 +123,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     are ignored; rows that share a doc_id, or have none, count as one document.
     """
     windows = benchmark_windows(benchmark)
-    counts = {r["width"]: r["count"] for r in windows.groupBy("width").count().collect()}
+    hashes = windows.select("width", "hash").distinct()
+    counts = {r["width"]: r["count"] for r in hashes.groupBy("width").count().collect()}
     texts = _hashed(documents, "doc_id").drop("template")
     found = []
     for width, count in counts.items():
@@ -121,28 +133,22 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
             "doc_id", "words", F.posexplode_outer("windows").alias("place", "hash")
         )
         for part in range(parts):
-            own = windows.where((F.col("width") == width) & (F.pmod("hash", F.lit(parts)) == part))
+            own = hashes.where((F.col("width") == width) & (F.pmod("hash", F.lit(parts)) == part)).select("hash")
+            # about PART numbers at most, however many items share a window
+            hits = exploded.join(F.broadcast(own), "hash", "left_semi")
             found.append(
-                exploded.join(F.broadcast(own), "hash").select(  # at most about PART rows
-                    "doc_id",
-                    "item_id",
-                    "place",
-                    "at",
-                    "of",
-                    "width",
-                    F.zip_with(
-                        "values",
-                        F.transform("slots", lambda o: _value(F.col("words")[F.col("place") + o])),
-                        lambda a, b: F.struct(a.alias("item"), b.alias("document")),
-                    ).alias("pairs"),
-                )
+                hits.select("doc_id", "place", "hash", F.lit(width).alias("width"), F.slice("words", F.col("place") + 1, width).alias("words"))
             )
     if not found:
         return documents.sparkSession.createDataFrame(
             [], "doc_id long, item_id long, first_word int, matched_words int, verbatim boolean"
         )
+    values = F.transform("slots", lambda o: _value(F.col("words")[o]))
+    pairs = F.zip_with("values", values, lambda a, b: F.struct(a.alias("item"), b.alias("document")))
     lines = (
         reduce(DataFrame.union, found)
+        .join(windows, ["hash", "width"])
+        .withColumn("pairs", pairs)
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift"), "of", "width")
         .agg(
             F.size(F.collect_set("at")).alias("windows"),

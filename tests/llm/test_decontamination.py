@@ -42,6 +42,17 @@ def test_copies_with_other_values(spark, monkeypatch):
     assert found(spark, docs) == expected
 
 
+def test_short_item_behind_other_words(spark):
+    items = [(1, "Which river runs through the old town of Brimwick today")]
+    docs = [(1, "they asked\nWhich river runs through the old town of Brimwick today and left"), (2, "Which river runs through it")]
+    assert found(spark, docs, items) == {(1, 1): True}
+
+
+def test_many_items_with_the_same_form(spark):
+    items = [(i, f"How many apples are left if {i} of the {i + 500} apples in the basket are eaten") for i in range(300)]
+    assert found(spark, [(1, items[7][1]), (2, "How many apples are there")], items).keys() == {(1, i) for i in range(300)}
+
+
 def test_every_planted_item_and_no_other(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/sf0.01/benchmark.parquet")
