@@ -25,6 +25,10 @@ INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s
 HIDDEN = set("head script style noscript template title iframe object svg canvas".split())
 ASIDE = set("nav header footer aside form menu dialog button select textarea".split())
 MAIN = set("article main".split())
+#: Elements before which a paragraph needs no end tag.
+ENDS_PARAGRAPH = set(
+    "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
+)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in a class or id that name something beside the main text.
 NAMES = re.compile(
@@ -143,6 +147,10 @@ class _Blocks(HTMLParser):
         if tag not in INLINE:
             self.end_block()
             self._links = 0  # a link that was never closed ends with its block
+            if tag == "body":
+                self._open.clear()
+            elif tag in ENDS_PARAGRAPH and self._open and self._open[-1][0] == "p":
+                self._open.pop()
         if tag == "a":
             self._links = 1
         if tag in VOID:

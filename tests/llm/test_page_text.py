@@ -25,6 +25,11 @@ def test_page_without_article_goes_by_words_and_links():
     assert main_text(page) == f"Title {LONG} {LONG}"
 
 
+def test_elements_without_end_tag():
+    page = f"<head><title>T</title><body><article><p class=ad>{LONG}<br>{LONG}<p>One<p>Two</article>"
+    assert main_text(page) == "One Two"
+
+
 def test_odd_pages():
     assert [main_text(x) for x in (None, "", "<", "<p>", "<!-- x", "<article>a", "</p></article>")] == ["", "", "", "", "", "a", ""]
     deep = "<div>" * 5000 + "<article>x</article>"
