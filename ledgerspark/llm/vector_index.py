@@ -71,7 +71,7 @@ def nearest_cells(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, enough
 def search_block(
     queries: np.ndarray, entries: np.ndarray, books: tuple[np.ndarray, np.ndarray], k: int, visit: float
 ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query the positions and cosines of its `k` nearest entries found."""
+    """For each query the positions and cosines of its `k` nearest entries found; ties go to the first."""
     half = len(books[0][0])
     points, asked = unit(entries), unit(queries)
     first, second = distances(points[:, :half], books[0]).argmin(1), distances(points[:, half:], books[1]).argmin(1)
@@ -85,8 +85,8 @@ def search_block(
         seen[nearest_cells(left[i], right[i], sizes.reshape(shape), enough)] = True
         near = order[np.repeat(seen, sizes)]
         cosine = points[near] @ asked[i]
-        if near.size > 4 * k:
-            near = near[np.argpartition(-cosine, 4 * k)[: 4 * k]]
+        if near.size > k:
+            near = np.sort(near[cosine >= np.partition(cosine, -k)[-k] - 1e-9])
         # once more on the original vectors, each by the same additions in the same order
         norms = np.sqrt((entries[near] ** 2).sum(1)) * np.sqrt((queries[i] ** 2).sum())
         cosine = (entries[near] * queries[i]).sum(1) / norms
@@ -143,6 +143,7 @@ def nearest_vectors(
     def search(entries: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         rows = []
         if len(entries) and len(queries):
+            entries = entries.iloc[np.argsort(entries["ids"].str[0])]
             found = search_block(np.stack(queries["embedding"]), np.stack(entries["embedding"]), books, k + 1, visit)
             ids = entries["ids"].tolist()
             for asker, (near, scores) in zip(queries["asker"], found, strict=True):

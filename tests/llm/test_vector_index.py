@@ -63,3 +63,8 @@ def test_few_and_no_rows(spark):
     assert found(spark, []) == {}
     assert found(spark, [(0, [1.0, 0.0])]) == {}
     assert [i for i, _ in found(spark, [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1])])[0]] == [2, 1]
+
+
+def test_equal_scores_go_to_the_smaller_id(spark):
+    rows = [(0, [1.0, 0.0])] + [(i, [2.0 ** (i % 60), 0.0]) for i in range(60, 0, -1)]
+    assert [i for i, _ in found(spark, rows)[0]] == [1, 2, 3, 4, 5]
