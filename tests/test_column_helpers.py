@@ -6,7 +6,7 @@ import pytest
 
 from ledgerspark.functions.labels import band, list_label, match_label, money_label, pct_label
 from ledgerspark.functions.numeric import pct_diff, round_half_up, safe_ratio
-from ledgerspark.functions.random import hashed_normal, hashed_uniform
+from ledgerspark.functions.random import hashed_normal, hashed_uniform, normal_quantile
 
 
 def one(spark, expr, value, schema="x double"):
@@ -68,3 +68,16 @@ def test_hashed_draws_are_uniform_and_normal_in_distribution(spark):
     assert 0.0 < stats[0] and stats[1] < 1.0
     assert stats[2] == pytest.approx(0.5, abs=0.01)
     assert stats[3] == pytest.approx(0.0, abs=0.03) and stats[4] == pytest.approx(1.0, abs=0.03)
+
+
+def test_normal_quantile_and_slices(spark):
+    from statistics import NormalDist
+
+    from pyspark.sql import functions as F
+
+    shares = [1e-12, 1e-5, 0.001, 0.02, 0.03, 0.3, 0.5, 0.7, 0.97, 0.98, 0.99999]
+    rows = spark.createDataFrame([(p,) for p in shares], "p double").select(normal_quantile(F.col("p")).alias("z")).collect()
+    assert [r.z for r in rows] == pytest.approx([NormalDist().inv_cdf(p) for p in shares], rel=1e-8, abs=1e-12)
+
+    draws = spark.range(1, 101).select("id", hashed_normal(42, "id", part=F.col("id"), parts=100).alias("z")).collect()
+    assert all((r.id - 1) / 100 <= NormalDist().cdf(r.z) <= r.id / 100 for r in draws)
