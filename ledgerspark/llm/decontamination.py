@@ -2,8 +2,10 @@
 
 Texts are read as words in which numbers, names and units of measure give way to
 typed placeholders, so a question and a copy with other values have the same
-template. Windows of template words are hashed and joined with those of the
-benchmark. Windows that line up are then checked slot by slot: a value of the
+template. Lower-case copies show no names, and a sentence may begin with a name or a
+plain word, so texts are also read as plain words and with every capital as a name.
+Windows of words are hashed in each reading and joined with those of the benchmark.
+Windows that line up are then checked slot by slot: a value of the
 question must stand for one value of the document throughout, and the other way
 round, or the likeness is an accident of form.
 
@@ -33,24 +35,24 @@ UNITS = (
 #: A word or number, with the end of a sentence before it if there is one.
 WORD = r"(?:[.!?]\s+)?(?:\p{N}+(?:[.,]\p{N}+)*|\p{L}+)"
 CAPITAL = r"^\p{Lu}\p{Ll}"
+ANY_CAPITAL = r"^(?:[.!?]\s+)?\p{Lu}\p{Ll}"
 NUMBER, UNIT, NAME = "#", "#unit", "#name"
 
 
-def template(words: Column) -> Column:
-    """Words in lower case, with placeholders for numbers, units and names.
+def template(words: Column, plain: Column, names: str = "inside") -> Column:
+    """Words in lower case (`plain`), with placeholders for numbers, units and names.
 
-    A name is a capitalised word that does not begin the text or a sentence.
+    Names are the capitalised words "inside" sentences, "all" capitalised words or "none".
     """
 
     def one(word: Column, i: Column) -> Column:
+        name = {"inside": (i > 0) & word.rlike(CAPITAL), "all": word.rlike(ANY_CAPITAL), "none": F.lit(False)}[names]
         before = F.when(i > 0, words[i - 1])
-        starts = word.rlike(r"^[.!?]")
-        plain = F.lower(F.when(starts, F.regexp_replace(word, r"^[.!?]\s+", "")).otherwise(word))
         return (
             F.when(word.rlike(r"\p{N}"), NUMBER)
-            .when((i > 0) & word.rlike(CAPITAL), NAME)
-            .when(before.rlike(r"\p{N}") & plain.isin(UNITS), UNIT)
-            .otherwise(plain)
+            .when(name, NAME)
+            .when(plain[i].isin(UNITS) & before.rlike(r"\p{N}"), UNIT)
+            .otherwise(plain[i])
         )
 
     return F.transform(words, one)
@@ -61,7 +63,7 @@ def _words(text: str) -> Column:
 
 
 def _value(word: Column) -> Column:
-    return F.lower(F.regexp_replace(word, r"^[.!?]\s+", ""))
+    return F.lower(F.when(word.rlike(r"^[.!?]"), F.regexp_replace(word, r"^[.!?]\s+", "")).otherwise(word))
 
 
 def _windows(hashes: str, width: int) -> Column:
@@ -70,30 +72,31 @@ def _windows(hashes: str, width: int) -> Column:
     return F.when(F.size(hashes) >= width, F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, width))))
 
 
-def _word_hashes() -> Column:
-    return F.transform("template", lambda word: F.xxhash64(word))
+def _hashes(words: str) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _hashed(table: DataFrame, key: str) -> DataFrame:
-    """(key, words, template, hashes) of each text."""
-    read = table.select(key, _words("text").alias("words")).withColumn("template", template(F.col("words")))
-    return read.withColumn("hashes", _word_hashes())
+def _read(table: DataFrame, key: str) -> DataFrame:
+    """(key, words, plain) of each text."""
+    return table.select(key, _words("text").alias("words")).withColumn("plain", F.transform("words", _value))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Template windows of each item: hash, width, item_id, at, of (windows of the item), slots and values.
+    """Windows of each item in all readings: hash, width, item_id, at, of (windows of the item), slots and values.
 
     Windows with more placeholders than words are left out: too many texts have them.
     Items of fewer than `LEAST_WIDTH` words cannot be told from chance and have none.
     """
-    items = _hashed(benchmark, "item_id").where(F.size("words") >= LEAST_WIDTH).withColumn("begins", F.lit(True))
+    texts = _read(benchmark, "item_id").where(F.size("words") >= LEAST_WIDTH)
+    readings = [F.col("plain"), *(template(F.col("words"), F.col("plain"), names) for names in ("none", "inside", "all"))]
+    items = texts.select("*", F.explode(F.array(*readings)).alias("template"), F.lit(True).alias("begins"))
     # behind other words of a sentence, the capital of an item's first word makes it look like a name
-    inside = F.concat(F.array(F.lit(NAME)), F.slice("template", 2, F.size("template")))
-    behind = items.where(F.col("words")[0].rlike(CAPITAL)).withColumns({"template": inside, "begins": F.lit(False)})
-    items = items.union(behind.withColumn("hashes", _word_hashes()).select(items.columns))
+    inside = F.concat(F.array(F.lit(NAME)), F.slice(readings[2], 2, F.size("words")))
+    behind = texts.where(F.col("words")[0].rlike(CAPITAL)).select("*", inside.alias("template"), F.lit(False).alias("begins"))
+    items = items.union(behind).withColumn("hashes", _hashes("template"))
     of_width = lambda w: (
         items.where(F.least(F.lit(WIDTH), F.size("words")) == w)
-        .select("item_id", "words", "template", "begins", F.lit(w).alias("width"), F.posexplode(_windows("hashes", w)).alias("at", "hash"))
+        .select("item_id", "plain", "template", "begins", F.lit(w).alias("width"), F.posexplode(_windows("hashes", w)).alias("at", "hash"))
         .where("begins or at = 0")
     )
     rows = reduce(DataFrame.union, map(of_width, range(LEAST_WIDTH, WIDTH + 1)))
@@ -107,10 +110,11 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
             "width",
             "item_id",
             "at",
-            (F.size("words") - F.col("width") + 1).alias("of"),
+            (F.size("plain") - F.col("width") + 1).alias("of"),
             "slots",
-            F.transform("slots", lambda o: _value(F.col("words")[F.col("at") + o])).alias("values"),
+            F.transform("slots", lambda o: F.col("plain")[F.col("at") + o]).alias("values"),
         )
+        .dropDuplicates(["hash", "width", "item_id", "at"])
     )
 
 
@@ -125,25 +129,30 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     windows = benchmark_windows(benchmark)
     hashes = windows.select("width", "hash").distinct()
     counts = {r["width"]: r["count"] for r in hashes.groupBy("width").count().collect()}
-    texts = _hashed(documents, "doc_id").drop("template")
+    texts = _read(documents, "doc_id")
+    for names in ("inside", "all"):
+        texts = texts.withColumn(names, template(F.col("words"), F.col("plain"), names))
+    readings = ["plain", "inside", "all"]
+    texts = texts.select("doc_id", "plain", *(_hashes(r).alias(f"{r}_hashes") for r in readings))
     found = []
     for width, count in counts.items():
         parts = -(-count // PART)
-        exploded = texts.select("doc_id", "words", _windows("hashes", width).alias("windows")).select(
-            "doc_id", "words", F.posexplode_outer("windows").alias("place", "hash")
+        windows_of = F.concat(*(_windows(f"{r}_hashes", width) for r in readings))
+        exploded = texts.select("doc_id", "plain", windows_of.alias("windows")).select(
+            "doc_id", "plain", F.posexplode_outer("windows").alias("at", "hash")
         )
+        place = (F.col("at") % (F.size("plain") - width + 1)).alias("place")
         for part in range(parts):
             own = hashes.where((F.col("width") == width) & (F.pmod("hash", F.lit(parts)) == part)).select("hash")
             # about PART numbers at most, however many items share a window
             hits = exploded.join(F.broadcast(own), "hash", "left_semi")
-            found.append(
-                hits.select("doc_id", "place", "hash", F.lit(width).alias("width"), F.slice("words", F.col("place") + 1, width).alias("words"))
-            )
+            hits = hits.select("doc_id", "plain", place, "hash", F.lit(width).alias("width"))
+            found.append(hits.withColumn("plain", F.slice("plain", F.col("place") + 1, width)))
     if not found:
         return documents.sparkSession.createDataFrame(
             [], "doc_id long, item_id long, first_word int, matched_words int, verbatim boolean"
         )
-    values = F.transform("slots", lambda o: _value(F.col("words")[o]))
+    values = F.transform("slots", lambda o: F.col("plain")[o])
     pairs = F.zip_with("values", values, lambda a, b: F.struct(a.alias("item"), b.alias("document")))
     lines = (
         reduce(DataFrame.union, found)

@@ -48,6 +48,22 @@ def test_short_item_behind_other_words(spark):
     assert found(spark, docs, items) == {(1, 1): True}
 
 
+def test_names_in_lower_case_and_at_the_start(spark):
+    # made-up questions
+    clips = (
+        "Natalia sold clips to 48 of her friends in April, and then she sold half as many clips in May. "
+        "How many clips did Natalia sell altogether in April and May?"
+    )
+    items = [(1, clips), (2, "Tom has 3 apples and buys 4 more apples"), (3, "Where did Anna leave 5 of her books")]
+    docs = [
+        (1, clips.lower()),
+        (2, "Ann has 5 apples and buys 6 more apples"),
+        (3, "So it was. Ann has 5 apples and buys 6 more apples"),
+        (4, "so where did anna leave 7 of her books"),
+    ]
+    assert found(spark, docs, items) == {(1, 1): True, (2, 2): False, (3, 2): False, (4, 3): False}
+
+
 def test_many_items_with_the_same_form(spark):
     items = [(i, f"How many apples are left if {i} of the {i + 500} apples in the basket are eaten") for i in range(300)]
     assert found(spark, [(1, items[7][1]), (2, "How many apples are there")], items).keys() == {(1, i) for i in range(300)}
