@@ -84,11 +84,14 @@ def _read(table: DataFrame, key: str) -> DataFrame:
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Windows of each item in all readings: hash, width, item_id, at, of (windows of the item), slots and values.
 
-    Windows with more placeholders than words are left out: too many texts have them.
+    Windows with more placeholders than words are hashed with their real values alone: too
+    many texts have the same placeholders. `open` tells which windows also match other values,
+    `open_of` how many of them the item has, and `fixed` which of their words are no placeholders.
     Items of fewer than `LEAST_WIDTH` words cannot be told from chance and have none.
     """
     texts = _read(benchmark, "item_id").where(F.size("words") >= LEAST_WIDTH)
     readings = [F.col("plain"), *(template(F.col("words"), F.col("plain"), names) for names in ("none", "inside", "all"))]
+    texts = texts.withColumn("typed", readings[2])
     items = texts.select("*", F.explode(F.array(*readings)).alias("template"), F.lit(True).alias("begins"))
     # behind other words of a sentence, the capital of an item's first word makes it look like a name
     inside = F.concat(F.array(F.lit(NAME)), F.slice(readings[2], 2, F.size("words")))
@@ -96,12 +99,15 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     items = items.union(behind).withColumn("hashes", _hashes("template"))
     of_width = lambda w: (
         items.where(F.least(F.lit(WIDTH), F.size("words")) == w)
-        .select("item_id", "plain", "template", "begins", F.lit(w).alias("width"), F.posexplode(_windows("hashes", w)).alias("at", "hash"))
+        .select("item_id", "plain", "typed", "template", "begins", F.lit(w).alias("width"), F.posexplode(_windows("hashes", w)).alias("at", "hash"))
         .where("begins or at = 0")
     )
     rows = reduce(DataFrame.union, map(of_width, range(LEAST_WIDTH, WIDTH + 1)))
     offsets = F.sequence(F.lit(0), F.col("width") - 1)
     slots = F.filter(offsets, lambda o: F.col("template")[F.col("at") + o].startswith("#"))
+    fixed = lambda at: F.filter(offsets, lambda o: ~F.col("typed")[at + o].startswith("#"))
+    is_open = lambda at: 2 * F.size(fixed(at)) >= F.col("width")
+    starts = F.sequence(F.lit(0), F.size("plain") - F.col("width"))
     return (
         rows.withColumn("slots", slots)
         .where(2 * F.size("slots") <= F.col("width"))
@@ -111,8 +117,11 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
             "item_id",
             "at",
             (F.size("plain") - F.col("width") + 1).alias("of"),
+            is_open(F.col("at")).alias("open"),
+            F.size(F.filter(starts, is_open)).alias("open_of"),
             "slots",
-            F.transform("slots", lambda o: F.col("plain")[F.col("at") + o]).alias("values"),
+            fixed(F.col("at")).alias("fixed"),
+            F.slice("plain", F.col("at") + 1, F.col("width")).alias("values"),
         )
         .dropDuplicates(["hash", "width", "item_id", "at"])
     )
@@ -152,24 +161,29 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
         return documents.sparkSession.createDataFrame(
             [], "doc_id long, item_id long, first_word int, matched_words int, verbatim boolean"
         )
-    values = F.transform("slots", lambda o: F.col("plain")[o])
-    pairs = F.zip_with("values", values, lambda a, b: F.struct(a.alias("item"), b.alias("document")))
+    pairs = F.transform("slots", lambda o: F.struct(F.col("values")[o].alias("item"), F.col("plain")[o].alias("document")))
+    same = F.transform(F.filter("fixed", lambda o: F.col("values")[o] == F.col("plain")[o]), lambda o: F.col("at") + o)
     lines = (
         reduce(DataFrame.union, found)
         .join(windows, ["hash", "width"])
-        .withColumn("pairs", pairs)
-        .groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift"), "of", "width")
+        .withColumns({"pairs": pairs, "same": same})
+        .groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift"), "of", "open_of", "width")
         .agg(
             F.size(F.collect_set("at")).alias("windows"),
+            F.size(F.collect_set(F.when(F.col("open"), F.col("at")))).alias("open_windows"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("same")))).alias("same"),
             F.min("place").alias("first_word"),
             F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
         )
     )
     different = lambda side: F.size(F.array_distinct(F.col(f"pairs.{side}")))
     consistent = (different("item") == F.size("pairs")) & (different("document") == F.size("pairs"))
+    # with other values, only open windows can be in line
+    with_others = (F.col("open_windows") >= F.least(F.lit(ENOUGH), "open_of")) & (F.col("same") >= WIDTH)
+    in_line = (F.col("windows") >= F.least(F.lit(ENOUGH), "of")) | with_others
     best = Window.partitionBy("doc_id", "item_id").orderBy(F.desc("matched_words"), "first_word")
     return (
-        lines.where((F.col("windows") >= F.least(F.lit(ENOUGH), "of")) & consistent)
+        lines.where(in_line & consistent)
         .select(
             "doc_id",
             "item_id",

@@ -64,6 +64,22 @@ def test_names_in_lower_case_and_at_the_start(spark):
     assert found(spark, docs, items) == {(1, 1): True, (2, 2): False, (3, 2): False, (4, 3): False}
 
 
+def test_items_full_of_numbers(spark):
+    # made-up questions
+    items = [
+        (1, "Find the median of 3, 7, 9, 12, 15, 20, 22, 31."),
+        (2, "What is 15 + 27 - 8 + 3?"),
+        (3, "Find the largest of the whole numbers in this list: 3, 7, 9, 12, 15, 20"),
+    ]
+    docs = [
+        (1, f"Next: {items[0][1]} Then rest."),
+        (2, f"Next: {items[1][1]} Then rest."),
+        (3, items[2][1].replace("3, 7, 9, 12, 15, 20", "4, 8, 10, 13, 16, 21")),
+        (4, "Find the median of 4, 8, 10, 13, 16, 21, 23, 32. What is 16 + 28 - 9 + 4?"),
+    ]
+    assert found(spark, docs, items) == {(1, 1): True, (2, 2): True, (3, 3): False}
+
+
 def test_many_items_with_the_same_form(spark):
     items = [(i, f"How many apples are left if {i} of the {i + 500} apples in the basket are eaten") for i in range(300)]
     assert found(spark, [(1, items[7][1]), (2, "How many apples are there")], items).keys() == {(1, i) for i in range(300)}
