@@ -11,6 +11,7 @@ trained on the small table of labelled blocks below.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -24,7 +25,6 @@ from pyspark.sql import DataFrame
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 HIDDEN = set("head script style noscript template title iframe object svg canvas".split())
 ASIDE = set("nav header footer aside form menu dialog button select textarea".split())
-MAIN = set("article main".split())
 #: Elements before which a paragraph needs no end tag.
 ENDS_PARAGRAPH = set(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
@@ -124,23 +124,29 @@ def is_main(tree: tuple | float, row: tuple) -> bool:
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, link characters, beside, inside) of each block in page order."""
+    """Collects (text, link characters, beside, inside) of each block in page order.
+
+    `inside` is 0 outside articles, `WHOLE` in a main element and else the number of the outermost article.
+    """
+
+    WHOLE = -1
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, bool, bool]] = []
+        self.blocks: list[tuple[str, int, bool, int]] = []
         self._text: list[str] = []
         self._linked = 0
-        self._open: list[tuple[str, bool, bool, bool]] = []  # element, hidden, beside, main
+        self._open: list[tuple[str, bool, bool, int]] = []  # element, hidden, beside, inside
         self._links = 0
+        self._articles = 0
 
-    def _state(self) -> tuple[bool, bool, bool]:
-        return self._open[-1][1:] if self._open else (False, False, False)
+    def _state(self) -> tuple[bool, bool, int]:
+        return self._open[-1][1:] if self._open else (False, False, 0)
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            _, beside, main = self._state()
-            self.blocks.append((text, self._linked, beside, main))
+            _, beside, inside = self._state()
+            self.blocks.append((text, self._linked, beside, inside))
         self._text, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -155,14 +161,19 @@ class _Blocks(HTMLParser):
             self._links = 1
         if tag in VOID:
             return
-        hidden, beside, main = self._state()
+        hidden, beside, inside = self._state()
         named = any(k in ("class", "id", "role") and v and NAMES.search(v) for k, v in attrs)
         if tag == "body":
             named = False
         if tag not in INLINE or named:
             if tag in INLINE:
                 self.end_block()
-            self._open.append((tag, hidden or tag in HIDDEN, beside or tag in ASIDE or named, main or tag in MAIN))
+            if tag == "main":
+                inside = self.WHOLE
+            elif tag == "article" and not inside:
+                self._articles += 1
+                inside = self._articles
+            self._open.append((tag, hidden or tag in HIDDEN, beside or tag in ASIDE or named, inside))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -183,6 +194,19 @@ class _Blocks(HTMLParser):
             self._linked += self._links * len(data)
 
 
+def _has_article(blocks: list[tuple[str, int, bool, int]]) -> bool:
+    """Whether the main text stands in a main element or an article.
+
+    Teasers and comments are articles too, so one article must hold more text than stands outside.
+    """
+    sizes = Counter()
+    for text, linked, beside, inside in blocks:
+        if not beside:
+            sizes[inside] += max(0, len(text) - linked)
+    outside = sizes.pop(0, 0)
+    return _Blocks.WHOLE in sizes or max(sizes.values(), default=-1) >= outside
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page: its main blocks in page order, joined by one space."""
     parser = _Blocks()
@@ -190,11 +214,11 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_block()
     blocks, tree = parser.blocks, block_tree()
-    article = any(inside for *_, inside in blocks)
+    article = _has_article(blocks)
     shape = [(0, 0.0), *((text.count(" ") + 1, min(1.0, linked / len(text))) for text, linked, _, _ in blocks), (0, 0.0)]
     kept = []
     for i, (text, _, beside, inside) in enumerate(blocks, 1):
-        if is_main(tree, (*shape[i], *shape[i - 1], *shape[i + 1], beside, inside, article and not inside)):
+        if is_main(tree, (*shape[i], *shape[i - 1], *shape[i + 1], beside, inside != 0, article and not inside)):
             kept.append(text)
     return " ".join(kept)
 

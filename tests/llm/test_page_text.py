@@ -30,6 +30,14 @@ def test_elements_without_end_tag():
     assert main_text(page) == "One Two"
 
 
+def test_long_text_outside_teasers_and_comments():
+    teaser, comment = "<article><h3>Other</h3></article>", f"<article class='comment-body'><p>{LONG}</p></article>"
+    page = f"<div><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div>"
+    assert main_text(f"{page}<aside>{teaser}</aside>") == f"Title {LONG} {LONG}"
+    assert main_text(page + comment * 9) == f"Title {LONG} {LONG}"
+    assert f"Title {LONG} {LONG}" in main_text(page + teaser * 9)
+
+
 def test_odd_pages():
     assert [main_text(x) for x in (None, "", "<", "<p>", "<!-- x", "<article>a", "</p></article>")] == ["", "", "", "", "", "a", ""]
     deep = "<div>" * 5000 + "<article>x</article>"
