@@ -5,7 +5,7 @@ typed placeholders, so a question and a copy with other values have the same
 template. Lower-case copies show no names, and a sentence may begin with a name or a
 plain word, so texts are also read as plain words and with every capital as a name.
 Windows of words are hashed in each reading and joined with those of the benchmark.
-Windows that line up are then checked slot by slot: a value of the
+Where few plain words line up, values are then checked slot by slot: a value of the
 question must stand for one value of the document throughout, and the other way
 round, or the likeness is an accident of form.
 
@@ -181,9 +181,11 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     # with other values, only open windows can be in line
     with_others = (F.col("open_windows") >= F.least(F.lit(ENOUGH), "open_of")) & (F.col("same") >= WIDTH)
     in_line = (F.col("windows") >= F.least(F.lit(ENOUGH), "of")) | with_others
+    # one number often stands for unrelated things, so values decide only where few words are the same
+    alike = consistent | (F.col("same") >= WIDTH)
     best = Window.partitionBy("doc_id", "item_id").orderBy(F.desc("matched_words"), "first_word")
     return (
-        lines.where(in_line & consistent)
+        lines.where(in_line & alike)
         .select(
             "doc_id",
             "item_id",

@@ -36,7 +36,7 @@ def test_copies_with_other_values(spark, monkeypatch):
         (15, "Too short"), (16, None), (17, ""), (None, ITEMS[1][1]), (18, "The quick brown fox jumps over the dog."),
         (10, f"Some words first, {question} And more."),
     ]
-    expected = {(10, 1): True, (11, 1): False, (13, 2): True, (14, 3): True, (None, 2): True}
+    expected = {(10, 1): True, (11, 1): False, (12, 1): False, (13, 2): True, (14, 3): True, (None, 2): True}
     assert found(spark, docs) == expected
     monkeypatch.setattr(dc, "PART", 7)
     assert found(spark, docs) == expected
@@ -80,6 +80,12 @@ def test_items_full_of_numbers(spark):
     assert found(spark, docs, items) == {(1, 1): True, (2, 2): True, (3, 3): False}
 
 
+def test_few_words_need_consistent_values(spark):
+    items = [(1, "Add 3 plums and 3 pears then 5 figs")]
+    docs = [(1, "Add 4 plums and 4 pears then 6 figs"), (2, "Add 4 plums and 6 pears then 6 figs")]
+    assert found(spark, docs, items) == {(1, 1): False}
+
+
 def test_many_items_with_the_same_form(spark):
     items = [(i, f"How many apples are left if {i} of the {i + 500} apples in the basket are eaten") for i in range(300)]
     assert found(spark, [(1, items[7][1]), (2, "How many apples are there")], items).keys() == {(1, i) for i in range(300)}
