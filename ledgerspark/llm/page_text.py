@@ -38,6 +38,14 @@ NAMES = re.compile(
     re.I,
 )
 
+#: Parts of a class or id that say what stands elsewhere on the page.
+LAYOUT = re.compile(r"(?:^|[\s_-])(?:has|no|with|without)[_-][\w-]*", re.I)
+#: Names of lists whose articles are not the page's own, and of such an article.
+LISTS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|comments?|disqus|promo|related|replies|reply|sponsored)(?:$|[\s_-])", re.I
+)
+OTHERS = re.compile(r"(?:^|\s)(?:ads?|adverts?|advertisement|comment|promo|related|reply|sponsored)(?:$|[\s_-])", re.I)
+
 #: Labelled blocks, made up after common page layouts. beside: in an element for menus, notices and
 #: the like; inside: in an article; outside: the page has an article, but not around the block.
 BLOCKS = """words,links,words_before,links_before,words_after,links_after,beside,inside,outside,main
@@ -124,29 +132,32 @@ def is_main(tree: tuple | float, row: tuple) -> bool:
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, link characters, beside, inside) of each block in page order.
+    """Collects (text, link characters, beside, inside, doubt) of each block in page order.
 
     `inside` is 0 outside articles, `WHOLE` in a main element and else the number of the outermost article.
+    An article in an element called, say, "sidebar" may be a teaser, or the name may be that of the
+    page's layout: `doubt` is then a number for the article, and else 0.
     """
 
     WHOLE = -1
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, bool, int]] = []
+        self.blocks: list[tuple[str, int, bool, int, int]] = []
         self._text: list[str] = []
         self._linked = 0
-        self._open: list[tuple[str, bool, bool, int]] = []  # element, hidden, beside, inside
+        self._open: list[tuple[str, bool, bool, int, int, int]] = []  # element, hidden, beside, named, inside, doubt
         self._links = 0
         self._articles = 0
+        self._doubts = 0
 
-    def _state(self) -> tuple[bool, bool, int]:
-        return self._open[-1][1:] if self._open else (False, False, 0)
+    def _state(self) -> tuple[bool, bool, int, int, int]:
+        return self._open[-1][1:] if self._open else (False, False, 0, 0, 0)
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            _, beside, inside = self._state()
-            self.blocks.append((text, self._linked, beside, inside))
+            _, beside, named, inside, doubt = self._state()
+            self.blocks.append((text, self._linked, beside or named > 0, inside, doubt))
         self._text, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -161,19 +172,30 @@ class _Blocks(HTMLParser):
             self._links = 1
         if tag in VOID:
             return
-        hidden, beside, inside = self._state()
-        named = any(k in ("class", "id", "role") and v and NAMES.search(v) for k, v in attrs)
-        if tag == "body":
-            named = False
-        if tag not in INLINE or named:
+        hidden, beside, named, inside, doubt = self._state()
+        own = self._name(tag, attrs)
+        if tag not in INLINE or own:
             if tag in INLINE:
                 self.end_block()
             if tag == "main":
-                inside = self.WHOLE
-            elif tag == "article" and not inside:
-                self._articles += 1
-                inside = self._articles
-            self._open.append((tag, hidden or tag in HIDDEN, beside or tag in ASIDE or named, inside))
+                named, inside = 0, self.WHOLE
+            elif tag == "article":
+                if named == 1:
+                    self._doubts += 1
+                    named, doubt = 0, self._doubts
+                if not inside:
+                    self._articles += 1
+                    inside = self._articles
+            self._open.append((tag, hidden or tag in HIDDEN, beside or tag in ASIDE, max(named, own), inside, doubt))
+
+    def _name(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        """2 for an element called after other people's texts, 1 for another name beside the main text, else 0."""
+        if tag in ("body", "main"):
+            return 0
+        names = [LAYOUT.sub(" ", v) for k, v in attrs if k in ("class", "id", "role") and v]
+        if tag == "article":
+            return 2 * any(map(OTHERS.search, names))
+        return 2 if any(map(LISTS.search, names)) else int(any(map(NAMES.search, names)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -194,6 +216,15 @@ class _Blocks(HTMLParser):
             self._linked += self._links * len(data)
 
 
+def _settled(blocks: list[tuple[str, int, bool, int, int]]) -> list[tuple[str, int, bool, int]]:
+    """Blocks without doubts: an article in doubt is the page's own if it has more text than all that is certain."""
+    sizes = Counter()
+    for text, linked, beside, _, doubt in blocks:
+        if not beside:
+            sizes[doubt] += max(0, len(text) - linked)
+    return [(text, linked, beside or (doubt > 0 and sizes[doubt] <= sizes[0]), inside) for text, linked, beside, inside, doubt in blocks]
+
+
 def _has_article(blocks: list[tuple[str, int, bool, int]]) -> bool:
     """Whether the main text stands in a main element or an article.
 
@@ -213,7 +244,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks, tree = parser.blocks, block_tree()
+    blocks, tree = _settled(parser.blocks), block_tree()
     article = _has_article(blocks)
     shape = [(0, 0.0), *((text.count(" ") + 1, min(1.0, linked / len(text))) for text, linked, _, _ in blocks), (0, 0.0)]
     kept = []

@@ -38,6 +38,20 @@ def test_long_text_outside_teasers_and_comments():
     assert f"Title {LONG} {LONG}" in main_text(page + teaser * 9)
 
 
+def test_names_of_a_layout():
+    text = f"<h1>Title</h1><p>{LONG}</p>"
+    for page in (
+        f"<div id=page class=has-sidebar><div>{text}</div></div>",
+        f"<main class='content no-sidebar'>{text}</main>",
+        f"<div class=sidebar><main class=comments>{text}</main></div>",
+        f"<article class='post has-comments tags'>{text}</article>",
+        f"<div class='sidebar right'><article>{text}</article></div>",
+        f"<article>{text}</article><div class=sidebar><article>{LONG[:40]}</article></div>",
+        f"<article>{text}</article><div id=comments><article>{LONG} {LONG}</article></div>",
+    ):
+        assert main_text(page) == f"Title {LONG}", page
+
+
 def test_odd_pages():
     assert [main_text(x) for x in (None, "", "<", "<p>", "<!-- x", "<article>a", "</p></article>")] == ["", "", "", "", "", "a", ""]
     deep = "<div>" * 5000 + "<article>x</article>"
