@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 #: Elements that stand inside a line of text; all others end a block.
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 HIDDEN = set("head script style noscript template title iframe object svg canvas".split())
+#: Elements that can stand in a head; all others end it.
+IN_HEAD = set("title meta link style script base basefont bgsound noscript template head html".split())
 ASIDE = set("nav header footer aside form menu dialog button select textarea".split())
 #: Elements before which a paragraph needs no end tag.
 ENDS_PARAGRAPH = set(
@@ -160,7 +162,13 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, self._linked, beside or named > 0, inside, doubt))
         self._text, self._linked = [], 0
 
+    def _end_head(self) -> None:
+        if self._open and self._open[-1][0] == "head":
+            self._open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE:
             self.end_block()
             self._links = 0  # a link that was never closed ends with its block
@@ -211,6 +219,8 @@ class _Blocks(HTMLParser):
             del self._open[place:]
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self._state()[0]:
             self._text.append(data)
             self._linked += self._links * len(data)

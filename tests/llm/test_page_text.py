@@ -52,6 +52,13 @@ def test_names_of_a_layout():
         assert main_text(page) == f"Title {LONG}", page
 
 
+def test_head_without_end_tag():
+    head = "<!doctype html><head><meta charset=utf-8><title>T</title><script>x</script>"
+    assert main_text(f"{head}<article><p>text") == "text"
+    for page in (f"<a href=/>Home</a><div>{LONG}</div>", LONG):
+        assert main_text(head + page) == main_text(f"{head}</head><body>{page}</body>") != ""
+
+
 def test_odd_pages():
     assert [main_text(x) for x in (None, "", "<", "<p>", "<!-- x", "<article>a", "</p></article>")] == ["", "", "", "", "", "a", ""]
     deep = "<div>" * 5000 + "<article>x</article>"
