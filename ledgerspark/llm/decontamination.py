@@ -46,10 +46,12 @@ def template(words: Column, plain: Column, names: str = "inside") -> Column:
     """
 
     def one(word: Column, i: Column) -> Column:
-        name = {"inside": (i > 0) & word.rlike(CAPITAL), "all": word.rlike(ANY_CAPITAL), "none": F.lit(False)}[names]
+        # comparisons spare most words the slower patterns
+        changed = word != plain[i]
+        name = {"inside": (i > 0) & changed & word.rlike(CAPITAL), "all": changed & word.rlike(ANY_CAPITAL), "none": F.lit(False)}[names]
         before = F.when(i > 0, words[i - 1])
         return (
-            F.when(word.rlike(r"\p{N}"), NUMBER)
+            F.when(~plain[i].between("a", "{") & word.rlike(r"\p{N}"), NUMBER)
             .when(name, NAME)
             .when(plain[i].isin(UNITS) & before.rlike(r"\p{N}"), UNIT)
             .otherwise(plain[i])
@@ -63,7 +65,7 @@ def _words(text: str) -> Column:
 
 
 def _value(word: Column) -> Column:
-    return F.lower(F.when(word.rlike(r"^[.!?]"), F.regexp_replace(word, r"^[.!?]\s+", "")).otherwise(word))
+    return F.lower(F.when((word < "A") & word.rlike(r"^[.!?]"), F.regexp_replace(word, r"^[.!?]\s+", "")).otherwise(word))
 
 
 def _windows(hashes: str, width: int) -> Column:
