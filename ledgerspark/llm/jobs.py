@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.decontamination import find_benchmark_items
+from ledgerspark.llm.fill_in_middle import digest_texts, ordered_pieces
 from ledgerspark.llm.near_duplicates import near_duplicates
 from ledgerspark.llm.packing import pack_documents
 from ledgerspark.llm.page_text import extract_main_text
 from ledgerspark.llm.quality import fit_quality, score_quality
+from ledgerspark.llm.repeats import remove_repeats
 from ledgerspark.llm.secrets import count_kind, find_secrets, spans_text
 from ledgerspark.llm.token_files import read_token_files, write_token_files
 from ledgerspark.llm.token_lengths import context_limits, length_histogram
@@ -75,3 +77,14 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     return nearest_vectors(read_table(spark, folder, "embeddings"), "vec_id % 50 = 0")
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and sections of every document as a fill-in-the-middle text, with digests of it and of the text restored from it."""
+    return digest_texts(ordered_pieces(read_table(spark, folder, "documents")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in repeated passages, and a digest of the text without them."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents"), run_folder(spark, "repeats"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
