@@ -13,6 +13,7 @@ from ledgerspark.llm.page_text import extract_main_text
 from ledgerspark.llm.quality import fit_quality, score_quality
 from ledgerspark.llm.repeats import remove_repeats
 from ledgerspark.llm.secrets import count_kind, find_secrets, spans_text
+from ledgerspark.llm.token_alignment import align_documents
 from ledgerspark.llm.token_files import read_token_files, write_token_files
 from ledgerspark.llm.token_lengths import context_limits, length_histogram
 from ledgerspark.llm.tokens import vocabulary_path
@@ -88,3 +89,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that stand in repeated passages, and a digest of the text without them."""
     cleaned = remove_repeats(read_table(spark, folder, "documents"), run_folder(spark, "repeats"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut by a byte-level and a piece tokenizer, with corpus-wide figures of its links."""
+    names = vocabulary_path(name="byte_bpe_50k.json"), vocabulary_path(name="piece_bpe_32k.model")
+    aligned = align_documents(read_table(spark, folder, "documents"), *names)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")

@@ -67,7 +67,7 @@ def seeds_of(hashes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     windows = window_hashes(hashes, length)
     if not windows.size:
         return (np.empty(0, np.int32),) * 2 + (windows.view(np.int64),) * 2
-    size = max(1, length // 2)
+    size = max(1, length // 3)
     runs = window_hashes(hashes, size)
     # the last of equal runs, so that the choice depends on the window's words alone
     own = _slide(np.arange(runs.size), length - size + 1, lambda a, b: np.where(runs[b] <= runs[a], b, a))

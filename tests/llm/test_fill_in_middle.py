@@ -29,12 +29,12 @@ def plain_version(doc_id, text):
 def texts():
     """Made-up texts, among them odd white space, other scripts, markers and a very long one."""
     odd = [None, "", " ", "\n\t ", "a", " a", "a ", "a b c", "Zoë 漢字 😀  x\r\ny\x0b\x0c", "with <P> in it", "<S>", "a\x1cb c"]
-    made = [" ".join(f"w{i}{'  ' if i % 7 == 0 else ''}" for i in range(size)) for size in range(1, 60)]
+    sizes = [*range(1, 60), *range(500, 6000, 250)]  # up to a dozen pieces
+    made = [" ".join(f"w{i}{'  ' if i % 7 == 0 else ''}" for i in range(size)) for size in sizes]
     return odd + made + ["word " * 30_000, "x" * 200_000] + ["many <M> marks " * 400, "tail\n" * 1500]
 
 
-def test_texts_and_digests_equal_the_plain_version(spark, monkeypatch):
-    monkeypatch.setattr(fim, "CHUNK", 7)
+def test_texts_and_digests_equal_the_plain_version(spark):
     rows = list(enumerate(texts()))
     wanted = {i: plain_version(i, text) for i, text in rows}
     assert {w[1] for w in wanted.values()} == {"plain", "spm", "psm"}
