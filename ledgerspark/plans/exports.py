@@ -52,7 +52,7 @@ def results_bundle_export(spark: SparkSession, folder: str, out_dir: str | None
         "forecast_future": predictions.where("role = 'future'").select("lineup", "period", F.col("prediction").alias("forecast")),
         "model_scorecard": scorecard,
         "portfolio_scorecard": fc.portfolio_scorecard(scorecard),
-        "forecast_bands": risk.forecast_bands(draws, levels),
+        "forecast_bands": risk.forecast_bands(draws),
         "forecast_histogram": risk.forecast_histogram(draws),
         "ledger_kpis": summary.ledger_kpis(cur),
         "hierarchy_report": summary.hierarchy_report(cur),

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import currency, distribution, ingest, ledger, summary
+from ledgerspark.operators import currency, distribution, explore, ingest, ledger, summary
 from ledgerspark.plans import inputs
 from ledgerspark.schema import DIMENSIONS, POSTING_KEY
 from ledgerspark.session import materialize, run_folder
-from ledgerspark.sources.csv import read_ledger_text
+from ledgerspark.sources.csv import CSV_FORM, read_ledger_text
 from ledgerspark.sources.ledger_table import LedgerTable
 from ledgerspark.sources.sinks import write_kpis
 
@@ -172,3 +175,20 @@ def token_normalised_spend(spark: SparkSession, folder: str) -> DataFrame:
 def reporting_currency_spend(spark: SparkSession, folder: str) -> DataFrame:
     rates = inputs.read_table(spark, folder, "exchange_rates")
     return currency.in_reporting_currency(token_normalised_spend(spark, folder), rates)
+
+
+def explore_csv(spark: SparkSession, files: Mapping[str, str], out_dir: str | None = None) -> DataFrame:
+    """Types, gaps and sizes of every column of CSV files with unknown columns.
+
+    ``files`` maps a table name to the path of its files. Each is also written as a typed
+    Parquet table of that name under the output folder.
+    """
+    out = out_dir or run_folder(spark, "explore_csv")
+    profiles = []
+    for name, path in files.items():
+        text = materialize(spark.read.options(**CSV_FORM).csv(path), f"{out}/text/{name}")
+        profile = materialize(explore.profile_text_columns(text), f"{out}/profiles/{name}")
+        types = {row["column_name"]: row["data_type"] for row in profile.collect()}
+        explore.typed_columns(text, types).write.mode("errorifexists").parquet(f"{out}/tables/{name}")
+        profiles.append(profile.select(F.lit(name).alias("table_name"), *profile.drop("position").columns))
+    return reduce(DataFrame.union, profiles)

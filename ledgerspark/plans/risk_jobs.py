@@ -7,27 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.operators import ledger, risk
 from ledgerspark.operators.joins import join_keys
 from ledgerspark.plans import inputs
-from ledgerspark.session import cut_lineage, materialize, run_folder
+from ledgerspark.session import materialize, run_folder
 
 
 def forecast_risk(spark: SparkSession, folder: str) -> DataFrame:
     return risk.forecast_risk(inputs.latest_forecasts(spark, folder))
 
 
-def _draws(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    # one row per series, read by the draws and by the bands
-    r = cut_lineage(forecast_risk(spark, folder))
-    return r, risk.simulate_totals(r)
-
-
 def forecast_bands(spark: SparkSession, folder: str) -> DataFrame:
-    r, draws = _draws(spark, folder)
-    return risk.forecast_bands(draws, r)
+    return risk.forecast_bands(risk.simulate_totals(forecast_risk(spark, folder)))
 
 
 def forecast_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    _, draws = _draws(spark, folder)
-    return risk.forecast_histogram(draws)
+    return risk.forecast_histogram(risk.simulate_totals(forecast_risk(spark, folder)))
 
 
 def risk_level_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +36,7 @@ def risk_report(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     out = out_dir or run_folder(spark, "risk_report")
     r = materialize(forecast_risk(spark, folder), f"{out}/forecast_risk")
     draws = materialize(risk.simulate_totals(r), f"{out}/draws")
-    bands = risk.forecast_bands(draws, r)
+    bands = risk.forecast_bands(draws)
     report = join_keys(
         r.select("lineup", "n", "total", "spread", "volatility", "risk_level"),
         bands.select("lineup", "min_total", "max_total", "lower", "upper"),

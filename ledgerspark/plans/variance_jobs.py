@@ -8,7 +8,8 @@ from ledgerspark.operators import ingest, ledger, timeline, variance
 from ledgerspark.plans import inputs
 from ledgerspark.plans.inputs import LedgerInputs
 from ledgerspark.session import materialize, run_folder
-from ledgerspark.sources.sinks import write_timeline
+from ledgerspark.sources.csv import LEDGER_HEADERS, read_timeline_csv
+from ledgerspark.sources.sinks import write_forecasts, write_timeline
 
 PLAN_YEAR = 2026
 CLOSED_YEAR = 2025
@@ -47,6 +48,19 @@ def build_timeline(spark: SparkSession, folder: str, out_dir: str | None = None)
     return tl
 
 
+def timeline_csv_exchange(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Save the timeline and all forecasts as CSV files, and return the timeline as read from its files.
+
+    The files have the headers of a ledger CSV, so they can be loaded like one.
+    """
+    out = out_dir or run_folder(spark, "timeline_csv")
+    src = LedgerInputs(spark, folder, out)
+    headers = {column: header for header, column in LEDGER_HEADERS.items()}
+    write_timeline(_timeline(src), f"{out}/timeline", headers=headers)
+    write_forecasts(src.forecasts, f"{out}/forecasts")
+    return read_timeline_csv(spark, f"{out}/timeline")
+
+
 def timeline_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.timeline_coverage(_timeline(LedgerInputs(spark, folder, run_folder(spark, "timeline_coverage"))))
 

@@ -26,7 +26,7 @@ def _normal_cdf(x: float) -> float:
 
 def test_bands_follow_the_normal_law(spark):
     r = risk.forecast_risk(_forecasts(spark))
-    bands = {row["lineup"]: row for row in risk.forecast_bands(risk.simulate_totals(r), r).collect()}
+    bands = {row["lineup"]: row for row in risk.forecast_bands(risk.simulate_totals(r)).collect()}
     assert set(bands) == {"wide", "narrow", "flat", "neg"}
     for key, b in bands.items():
         mu, s = b["mean_total"], b["std_total"]
@@ -43,10 +43,10 @@ def test_bands_follow_the_normal_law(spark):
 
 def test_draws_repeat_for_a_seed_whatever_the_partitioning(spark):
     r = risk.forecast_risk(_forecasts(spark))
-    a = {(x["lineup"], x["trial"]): x["draw"] for x in risk.simulate_totals(r).collect()}
-    b = {(x["lineup"], x["trial"]): x["draw"] for x in risk.simulate_totals(r.repartition(3).orderBy(F.rand(5))).collect()}
+    a = {x["lineup"]: x["draws"] for x in risk.simulate_totals(r).collect()}
+    b = {x["lineup"]: x["draws"] for x in risk.simulate_totals(r.repartition(3).orderBy(F.rand(5))).collect()}
     assert a == b
-    c = {(x["lineup"], x["trial"]): x["draw"] for x in risk.simulate_totals(r, seed=7).collect()}
+    c = {x["lineup"]: x["draws"] for x in risk.simulate_totals(r, seed=7).collect()}
     assert a != c
 
 
@@ -70,6 +70,13 @@ def test_histogram_counts_every_draw_once_within_tolerance(spark):
             assert abs(x["draws"] - 1000 * p) <= 4 * math.sqrt(1000 * p * (1 - p)) + 2
 
 
+def test_bands_and_histogram_shuffle_no_draws(spark):
+    simulated = risk.simulate_totals(risk.forecast_risk(_forecasts(spark)))
+    for table in (risk.forecast_bands(simulated), risk.forecast_histogram(simulated)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan  # the mean and spread of each series
+
+
 def _ledger(spark):
     rows = []
     for site in range(3):

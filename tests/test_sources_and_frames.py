@@ -55,7 +55,7 @@ def test_read_table_csv_infers_types(spark, scratch):
     with open(path, "w") as fh:
         fh.write("a,b\n1,x\n2,y\n")
     df = read_table_csv(spark, path)
-    assert dict(df.dtypes) == {"a": "int", "b": "string"}
+    assert dict(df.dtypes) == {"a": "bigint", "b": "string"}
 
 
 def _timeline(spark):
