@@ -12,8 +12,8 @@ from ledgerspark.operators import currency, distribution, explore, ingest, ledge
 from ledgerspark.plans import inputs
 from ledgerspark.schema import DIMENSIONS, POSTING_KEY
 from ledgerspark.session import materialize, run_folder
+from ledgerspark.sources import ledger_lines
 from ledgerspark.sources.csv import CSV_FORM, read_ledger_text
-from ledgerspark.sources.ledger_table import LedgerTable
 from ledgerspark.sources.sinks import write_kpis
 
 
@@ -53,11 +53,14 @@ def import_ledger_csv(spark: SparkSession, path: str, out_dir: str | None = None
     return rows.where(F.col("status") == ingest.OK).select(*POSTING_KEY, "actual")
 
 
-def merge_restated_actuals(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
-    """Upsert the folder's lines into the ledger stored in ``table_dir``, a new one by default; return it."""
-    table = LedgerTable(table_dir or run_folder(spark, "merge_restated_actuals"))
-    table.upsert(inputs.raw_actuals(spark, folder))
-    return table.current(spark)
+def merge_restated_actuals(
+    spark: SparkSession, folder: str, lines_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Add the folder's lines to those stored in ``lines_dir``, none by default; write and return the current ledger."""
+    out = out_dir or run_folder(spark, "merge_restated_actuals")
+    lines = lines_dir or f"{out}/lines"
+    ledger_lines.add_lines(inputs.raw_actuals(spark, folder), lines)
+    return materialize(ledger_lines.current_ledger(spark, lines), f"{out}/current_ledger")
 
 
 def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
