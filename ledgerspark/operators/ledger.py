@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerspark.schema import DIMENSIONS, MONEY_SUM, POSTING_KEY
 
 
-def merge_restated_actuals(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def merge_restated_actuals(clean: DataFrame) -> DataFrame:
     """Upsert restated and late lines into one current row per posting key.
 
     ``clean`` is the output of ``ingest_actuals``. Two partial aggregations:
@@ -23,22 +23,20 @@ def merge_restated_actuals(clean: DataFrame, by: Sequence[str] = ()) -> DataFram
     with the latest ``loaded_at`` (ties: greatest ``file_name``) via
     ``max_by``. Lines of older files for the key drop out of every total.
     Neither step needs a whole key in one task, so a hot key stays cheap.
-    With ``by``, each combination of those columns has a ledger of its own.
     """
-    key = [*by, *POSTING_KEY]
-    per_file = clean.groupBy(*key, "file_name").agg(
+    per_file = clean.groupBy(*POSTING_KEY, "file_name").agg(
         F.max("loaded_at").alias("loaded_at"),
         F.sum("actual").cast(MONEY_SUM).alias("actual"),
         F.count(F.lit(1)).alias("line_count"),
     )
-    winner = per_file.groupBy(*key).agg(
+    winner = per_file.groupBy(*POSTING_KEY).agg(
         F.max_by(
             F.struct("actual", "line_count", "file_name", "loaded_at"),
             F.struct("loaded_at", "file_name"),
         ).alias("w")
     )
     return winner.select(
-        *key,
+        *POSTING_KEY,
         F.col("w.actual").alias("actual"),
         F.col("w.line_count").alias("line_count"),
         F.col("w.file_name").alias("file_name"),

@@ -34,15 +34,13 @@ def stress_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stress_path(spark: SparkSession, folder: str) -> DataFrame:
-    bases = inputs.bases(spark, folder)
-    return whatif.stress_path(whatif.stress_impact(bases, _params(spark, folder, "stress_params")), bases)
+    return whatif.stress_path(whatif.stressed_bases(inputs.bases(spark, folder), _params(spark, folder, "stress_params")))
 
 
 def stress_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Portfolio totals per stress test; writes the per-series impacts and the monthly paths."""
     out = out_dir or run_folder(spark, "stress_report")
     params = _params(spark, folder, "stress_params")
-    bases = inputs.bases(spark, folder)
-    impact = materialize(whatif.stress_impact(bases, params), f"{out}/stress_impact")
-    whatif.stress_path(impact, bases).write.mode("errorifexists").parquet(f"{out}/stress_path")
+    impact = materialize(whatif.stressed_bases(inputs.bases(spark, folder), params), f"{out}/stress_impact")
+    whatif.stress_path(impact).write.mode("errorifexists").parquet(f"{out}/stress_path")
     return whatif.stress_report(impact, params)

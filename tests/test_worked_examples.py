@@ -209,8 +209,8 @@ def test_growth_sensitivity(spark):
 
 
 def test_stress_path_reaches_full_impact(spark):
-    impact = spark.createDataFrame([("s", 1, -120.0, 60.0)], "lineup string, stress_id bigint, revenue_impact double, cost_impact double")
-    path = whatif.stress_path(impact, bases(spark, 1200, 600)).orderBy("month").collect()
+    stressed = bases(spark, 1200, 600).selectExpr("*", "1L as stress_id", "-120D as revenue_impact", "60D as cost_impact")
+    path = whatif.stress_path(stressed).orderBy("month").collect()
     assert len(path) == 12
     assert path[0]["revenue"] == pytest.approx(1190) and path[-1]["revenue"] == pytest.approx(1080)
     assert path[-1]["cost"] == pytest.approx(660)
