@@ -19,7 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WIDTH, LEAST_WIDTH = 8, 4
+#: Words in a window, and the length below which only verbatim copies of an item count.
+WIDTH, LEAST_OPEN = 8, 4
 #: Windows in line that make a finding: 13 words, or the whole item where it is shorter.
 ENOUGH = 6
 #: Different window hashes held by every task at once; a larger benchmark is searched in parts.
@@ -89,9 +90,9 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     Windows with more placeholders than words are hashed with their real values alone: too
     many texts have the same placeholders. `open` tells which windows also match other values,
     `open_of` how many of them the item has, and `fixed` which of their words are no placeholders.
-    Items of fewer than `LEAST_WIDTH` words cannot be told from chance and have none.
+    Items of fewer than `LEAST_OPEN` words have a window of their plain words alone.
     """
-    texts = _read(benchmark, "item_id").where(F.size("words") >= LEAST_WIDTH)
+    texts = _read(benchmark, "item_id").where(F.size("words") > 0)
     readings = [F.col("plain"), *(template(F.col("words"), F.col("plain"), names) for names in ("none", "inside", "all"))]
     texts = texts.withColumn("typed", readings[2])
     items = texts.select("*", F.explode(F.array(*readings)).alias("template"), F.lit(True).alias("begins"))
@@ -104,7 +105,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         .select("item_id", "plain", "typed", "template", "begins", F.lit(w).alias("width"), F.posexplode(_windows("hashes", w)).alias("at", "hash"))
         .where("begins or at = 0")
     )
-    rows = reduce(DataFrame.union, map(of_width, range(LEAST_WIDTH, WIDTH + 1)))
+    rows = reduce(DataFrame.union, map(of_width, range(1, WIDTH + 1)))
     offsets = F.sequence(F.lit(0), F.col("width") - 1)
     slots = F.filter(offsets, lambda o: F.col("template")[F.col("at") + o].startswith("#"))
     fixed = lambda at: F.filter(offsets, lambda o: ~F.col("typed")[at + o].startswith("#"))
@@ -112,7 +113,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(0), F.size("plain") - F.col("width"))
     return (
         rows.withColumn("slots", slots)
-        .where(2 * F.size("slots") <= F.col("width"))
+        .where((2 * F.size("slots") <= F.col("width")) & ((F.col("width") >= LEAST_OPEN) | (F.size("slots") == 0)))
         .select(
             "hash",
             "width",
@@ -134,12 +135,14 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
     Returns doc_id, item_id, first_word (place of the match in the document, from 0),
     matched_words and verbatim (false where numbers, names or units differ). Whole texts
-    are searched. Null and empty texts hold nothing, and are held by nothing. Other columns
-    are ignored; rows that share a doc_id, or have none, count as one document.
+    are searched. Items of fewer than four words are found wherever their words stand in a row,
+    so filter on matched_words where that is no leak. Null and empty texts hold nothing, and are
+    held by nothing. Other columns are ignored; rows that share a doc_id, or have none, count as
+    one document.
     """
-    windows = benchmark_windows(benchmark)
-    hashes = windows.select("width", "hash").distinct()
-    counts = {r["width"]: r["count"] for r in hashes.groupBy("width").count().collect()}
+    item_windows = benchmark_windows(benchmark)
+    hashes = item_windows.select("width", "hash").distinct()
+    counts = {r["width"]: r["count"] for r in hashes.groupBy("width").count().collect()}  # eight rows at most
     texts = _read(documents, "doc_id")
     for names in ("inside", "all"):
         texts = texts.withColumn(names, template(F.col("words"), F.col("plain"), names))
@@ -167,7 +170,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     same = F.transform(F.filter("fixed", lambda o: F.col("values")[o] == F.col("plain")[o]), lambda o: F.col("at") + o)
     lines = (
         reduce(DataFrame.union, found)
-        .join(windows, ["hash", "width"])
+        .join(item_windows, ["hash", "width"])
         .withColumns({"pairs": pairs, "same": same})
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift"), "of", "open_of", "width")
         .agg(

@@ -31,22 +31,26 @@ ASIDE = set("nav header footer aside form menu dialog button select textarea".sp
 ENDS_PARAGRAPH = set(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
+#: Elements for parts of a list or table, which belong to the text that they stand beside.
+PARTS = set("li dt dd td th caption figcaption".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in a class or id that name something beside the main text.
 NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|legal|login|"
+    r"(?:^|[\s_-])(?:ads?|adsbygoogle|adverts?|advertis\w+|banner|breadcrumbs?|comments?\w*|consent|cookies?|disqus|footer|header|legal|login|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|reply|share|sharing|"
     r"sidebar|signup|social|sponsor|sponsored|subscribe|tags|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
 
-#: Parts of a class or id that say what stands elsewhere on the page.
-LAYOUT = re.compile(r"(?:^|[\s_-])(?:has|no|with|without)[_-][\w-]*", re.I)
+#: Parts of a class or id that say what stands elsewhere on the page, or that name an article's headline.
+LAYOUT = re.compile(r"(?:^|[\s_-])(?:(?:has|no|with|without)[_-][\w-]*|(?:article|entry|post|story)[_-]header)", re.I)
+#: Where a new word begins in a name like userComments.
+NEW_WORD = re.compile("(?<=[a-z])(?=[A-Z])")
 #: Names of lists whose articles are not the page's own, and of such an article.
 LISTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|comments?|disqus|promo|related|replies|reply|sponsored)(?:$|[\s_-])", re.I
+    r"(?:^|[\s_-])(?:ads?|adsbygoogle|adverts?|advertis\w+|comments?\w*|consent|cookies?|disqus|promo|related|replies|reply|sponsored)(?:$|[\s_-])", re.I
 )
-OTHERS = re.compile(r"(?:^|\s)(?:ads?|adverts?|advertisement|comment|promo|related|reply|sponsored)(?:$|[\s_-])", re.I)
+OTHERS = re.compile(r"(?:^|\s)(?:ads?|adverts?|advertis\w+|comment|promo|related|reply|sponsored)(?:$|[\s_-])", re.I)
 
 #: Labelled blocks, made up after common page layouts. beside: in an element for menus, notices and
 #: the like; inside: in an article; outside: the page has an article, but not around the block.
@@ -96,6 +100,11 @@ BLOCKS = """words,links,words_before,links_before,words_after,links_after,beside
 1,0,1,0,30,0,1,1,0,0
 4,0,2,1,40,0,1,0,0,0
 100,0.1,80,0,90,0,1,1,0,0
+2,1,12,0,2,1,0,1,0,1
+2,1,2,1,2,1,0,1,0,1
+1,1,30,0,0,0,0,1,0,1
+1,1,1,1,17,0,0,0,0,0
+2,1,2,1,60,0,0,0,0,0
 2,0,0,0,0,0,0,0,1,0
 1,0,0,0,0,0,0,1,0,1
 15,0,1,1,17,0,0,0,1,0
@@ -134,18 +143,21 @@ def is_main(tree: tuple | float, row: tuple) -> bool:
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, link characters, beside, inside, doubt) of each block in page order.
+    """Collects (text, link characters, beside, inside, part, doubt) of each block in page order.
 
     `inside` is 0 outside articles, `WHOLE` in a main element and else the number of the outermost article.
     An article in an element called, say, "sidebar" may be a teaser, or the name may be that of the
-    page's layout: `doubt` is then a number for the article, and else 0.
+    page's layout: `doubt` is then a number for the article, and else 0. `part` tells items of lists and
+    cells of tables. Without `names`, only those of other people's texts count.
     """
 
     WHOLE = -1
 
-    def __init__(self) -> None:
+    def __init__(self, names: bool = True) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, bool, int, int]] = []
+        self.blocks: list[tuple[str, int, bool, int, bool, int]] = []
+        self._names = names
+        self._count: Counter[str] = Counter()  # open elements by name
         self._text: list[str] = []
         self._linked = 0
         self._open: list[tuple[str, bool, bool, int, int, int]] = []  # element, hidden, beside, named, inside, doubt
@@ -159,12 +171,18 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
             _, beside, named, inside, doubt = self._state()
-            self.blocks.append((text, self._linked, beside or named > 0, inside, doubt))
+            part = bool(self._open) and self._open[-1][0] in PARTS
+            self.blocks.append((text, self._linked, beside or named > 0, inside, part, doubt))
         self._text, self._linked = [], 0
 
+    def _close(self, place: int) -> None:
+        """Close the open elements from `place` on."""
+        while len(self._open) > place:
+            self._count[self._open.pop()[0]] -= 1
+
     def _end_head(self) -> None:
         if self._open and self._open[-1][0] == "head":
-            self._open.pop()
+            self._close(len(self._open) - 1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
@@ -173,9 +191,9 @@ class _Blocks(HTMLParser):
             self.end_block()
             self._links = 0  # a link that was never closed ends with its block
             if tag == "body":
-                self._open.clear()
+                self._close(0)
             elif tag in ENDS_PARAGRAPH and self._open and self._open[-1][0] == "p":
-                self._open.pop()
+                self._close(len(self._open) - 1)
         if tag == "a":
             self._links = 1
         if tag in VOID:
@@ -194,16 +212,19 @@ class _Blocks(HTMLParser):
                 if not inside:
                     self._articles += 1
                     inside = self._articles
-            self._open.append((tag, hidden or tag in HIDDEN, beside or tag in ASIDE, max(named, own), inside, doubt))
+            # the header of an article holds its headline
+            beside = beside or (tag in ASIDE and not (tag == "header" and inside))
+            self._open.append((tag, hidden or tag in HIDDEN, beside, max(named, own), inside, doubt))
+            self._count[tag] += 1
 
     def _name(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         """2 for an element called after other people's texts, 1 for another name beside the main text, else 0."""
         if tag in ("body", "main"):
             return 0
-        names = [LAYOUT.sub(" ", v) for k, v in attrs if k in ("class", "id", "role") and v]
+        names = [LAYOUT.sub(" ", NEW_WORD.sub(" ", v)) for k, v in attrs if k in ("class", "id", "role") and v]
         if tag == "article":
             return 2 * any(map(OTHERS.search, names))
-        return 2 if any(map(LISTS.search, names)) else int(any(map(NAMES.search, names)))
+        return 2 if any(map(LISTS.search, names)) else int(self._names and any(map(NAMES.search, names)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -212,11 +233,11 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._links = 0
-        place = next((i for i in range(len(self._open) - 1, -1, -1) if self._open[i][0] == tag), None)
-        if tag not in INLINE or place is not None:
+        is_open = self._count[tag] > 0
+        if tag not in INLINE or is_open:
             self.end_block()
-        if place is not None:
-            del self._open[place:]
+        if is_open:
+            self._close(next(i for i in range(len(self._open) - 1, -1, -1) if self._open[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if data.strip():
@@ -226,22 +247,23 @@ class _Blocks(HTMLParser):
             self._linked += self._links * len(data)
 
 
-def _settled(blocks: list[tuple[str, int, bool, int, int]]) -> list[tuple[str, int, bool, int]]:
+def _settled(blocks: list[tuple[str, int, bool, int, bool, int]]) -> list[tuple[str, int, bool, int, bool]]:
     """Blocks without doubts: an article in doubt is the page's own if it has more text than all that is certain."""
     sizes = Counter()
-    for text, linked, beside, _, doubt in blocks:
+    for text, linked, beside, *_, doubt in blocks:
         if not beside:
             sizes[doubt] += max(0, len(text) - linked)
-    return [(text, linked, beside or (doubt > 0 and sizes[doubt] <= sizes[0]), inside) for text, linked, beside, inside, doubt in blocks]
+    teaser = lambda doubt: doubt > 0 and sizes[doubt] <= sizes[0]
+    return [(text, linked, beside or teaser(doubt), inside, part) for text, linked, beside, inside, part, doubt in blocks]
 
 
-def _has_article(blocks: list[tuple[str, int, bool, int]]) -> bool:
+def _has_article(blocks: list[tuple[str, int, bool, int, bool]]) -> bool:
     """Whether the main text stands in a main element or an article.
 
     Teasers and comments are articles too, so one article must hold more text than stands outside.
     """
     sizes = Counter()
-    for text, linked, beside, inside in blocks:
+    for text, linked, beside, inside, _ in blocks:
         if not beside:
             sizes[inside] += max(0, len(text) - linked)
     outside = sizes.pop(0, 0)
@@ -249,19 +271,32 @@ def _has_article(blocks: list[tuple[str, int, bool, int]]) -> bool:
 
 
 def main_text(html: str | None) -> str:
-    """The main text of a page: its main blocks in page order, joined by one space."""
-    parser = _Blocks()
+    """The main text of a page: its main blocks in page order, joined by one space.
+
+    If that leaves nothing, names like "legal" are those of the main text.
+    """
+    return _read(html, names=True) or _read(html, names=False)
+
+
+def _read(html: str | None, names: bool) -> str:
+    parser = _Blocks(names)
     parser.feed(html or "")
     parser.close()
     parser.end_block()
     blocks, tree = _settled(parser.blocks), block_tree()
     article = _has_article(blocks)
-    shape = [(0, 0.0), *((text.count(" ") + 1, min(1.0, linked / len(text))) for text, linked, _, _ in blocks), (0, 0.0)]
-    kept = []
-    for i, (text, _, beside, inside) in enumerate(blocks, 1):
-        if is_main(tree, (*shape[i], *shape[i - 1], *shape[i + 1], beside, inside != 0, article and not inside)):
-            kept.append(text)
-    return " ".join(kept)
+    shape = [(0, 0.0), *((text.count(" ") + 1, min(1.0, linked / len(text))) for text, linked, *_ in blocks), (0, 0.0)]
+    main = [
+        is_main(tree, (*shape[i], *shape[i - 1], *shape[i + 1], beside, inside != 0, article and not inside))
+        for i, (_, _, beside, inside, _) in enumerate(blocks, 1)
+    ]
+    # lists and tables go with the main text before or behind them
+    for step in (1, -1):
+        for i in range(len(blocks))[::step]:
+            text, linked, beside, inside, part = blocks[i]
+            if part and not beside and 2 * linked <= len(text) and not (article and not inside) and 0 <= i - step < len(blocks):
+                main[i] = main[i] or main[i - step]
+    return " ".join(block[0] for block, keep in zip(blocks, main, strict=True) if keep)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -2,14 +2,16 @@
 
 Known forms are found by pattern. Other long strings go through a battery of
 randomness tests under the alphabet they seem to be written in (hexadecimal,
-base 32 or base 64):
+base 32, letters of one case with digits, or base 64):
 
 - chi-squared: how evenly the string uses the alphabet,
 - runs: how often it changes between lower case, upper case and digits,
 - serial correlation: how little a character says about the next one.
 
 Each test asks how likely ordinary names and words would look as random as the
-string does; the three answers are combined into one p-value. Long strings give
+string does; the three answers are combined into one p-value. Strings in one case (base 32,
+hexadecimal, letters with digits) have figures of their own: there the runs are those of
+consonants and digits, since words alternate between vowels and consonants. Long strings give
 sharper answers than short ones, so the false discovery rate is controlled within
 bands of equal length (Benjamini and Hochberg, 1995), from counts of p-values
 in fixed steps rather than from a sort of all candidates.
@@ -42,6 +44,15 @@ WORD_SURPLUS, WORD_SURPLUS_SPREAD = 1.6, 0.7
 WORD_CHANGES = 0.12
 WORD_LINK, WORD_LINK_SPREAD = 0.35, 0.12
 
+#: The same for words and names in one case, measured on names made of common words: sum of squared
+#: character shares, share of neighbours that are both consonants or of which one is a digit, and
+#: correlation between being a vowel and standing before one; n is the length.
+ONE_CASE_SQUARES, ONE_CASE_SQUARES_SPREAD = 0.0475, 1.85  # the latter over the root of n
+ONE_CASE_RUNS, ONE_CASE_RUNS_SPREAD = 0.22, (0.0046, 0.09)  # variance: the first and the second over n
+ONE_CASE_LINK, ONE_CASE_LINK_SPREAD = -0.29, (0.0064, 0.3)
+#: Share of letters in words that are also hexadecimal digits.
+HEX_LETTERS = 0.315
+
 
 def _spans(text: Column, pattern: str, kind: int, keep=None) -> Column:
     """(start, end, kind, match) of all matches, in code points.
@@ -85,9 +96,8 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def word_likeness(match: Column) -> Column:
     """p-value of a string: how likely words and names would look as random as it does."""
-    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+    total, alphabet = _total, 64
     sort = lambda c: F.when(c < 58, 0).when(c < 95, 1).otherwise(2)
-    alphabet = F.when(match.rlike("^([0-9a-f]+|[0-9A-F]+)=*$"), 16).when(match.rlike("^[A-Z2-7]+=*$"), 32).otherwise(64)
 
     def battery(code: Column, mean: Column) -> Column:
         n = F.size(code).cast("double")
@@ -103,8 +113,46 @@ def word_likeness(match: Column) -> Column:
         link = (WORD_LINK - F.abs(shared) / F.greatest(spread, F.lit(1e-9))) / F.sqrt(WORD_LINK_SPREAD**2 + 1 / n)
         return _let((even + changes + link) / 3**0.5, _upper_tail)
 
-    codes = F.transform(F.split(F.regexp_replace(match, "=+$", ""), ""), lambda c: F.ascii(c).cast("double"))
-    return _let(codes, lambda code: _let(total(code) / F.size(code), lambda mean: battery(code, mean)))
+    plain = F.regexp_replace(match, "=+$", "")
+    codes = lambda text: F.transform(F.split(text, ""), lambda c: F.ascii(c).cast("double"))
+    mixed = _let(codes(plain), lambda code: _let(total(code) / F.size(code), lambda mean: battery(code, mean)))
+    return F.when((plain == F.upper(plain)) | (plain == F.lower(plain)), _let(codes(F.upper(plain)), _one_case)).otherwise(mixed)
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+
+
+def _one_case(code: Column) -> Column:
+    """p-value of a string in one case, from the codes of its characters in upper case."""
+    n = F.size(code).cast("double")
+    digit, vowel, consonant, other = 0, 1, 2, 3
+    sort = lambda c: (
+        F.when(c.between(48, 57), digit).when(c.isin(*map(float, b"AEIOUY")), vowel).when(c.between(65, 90), consonant).otherwise(other)
+    )
+    letters = F.filter(code, lambda c: c.between(65, 90))
+    is_hex = ~F.exists(code, lambda c: (c > 70) | ~(c.between(48, 57) | (c >= 65)))
+    alphabet = F.when(F.exists(code, lambda c: c.isin(*map(float, b"0189"))), 36).otherwise(32)
+    squares = _total(F.transform(F.array_distinct(code), lambda c: F.pow(F.size(F.filter(code, lambda x: x == c)).cast("double") / n, 2.0)))
+    surplus = squares * alphabet - 1 - (alphabet - 1) / n
+    even = (ONE_CASE_SQUARES * alphabet - 1 - surplus) * F.sqrt(n) / ONE_CASE_SQUARES_SPREAD
+    # words with letters from A to F alone are rare: about as far out as that many chances in a row
+    rare = F.sqrt(-2 * F.log(F.lit(HEX_LETTERS)) * F.size(letters)) - 0.5
+
+    def battery(kinds: Column) -> Column:
+        before, after = F.slice(kinds, 1, F.size(kinds) - 1), F.slice(kinds, 2, F.size(kinds) - 1)
+        odd = lambda a, b: ((a == consonant) & (b == consonant)) | (((a == digit) != (b == digit)) & (a != other) & (b != other))
+        runs = _total(F.zip_with(before, after, lambda a, b: odd(a, b).cast("double"))) / (n - 1)
+        own, over_n = ONE_CASE_RUNS_SPREAD
+        changes = (runs - ONE_CASE_RUNS) / F.sqrt(own + over_n / n)
+        share = F.size(F.filter(kinds, lambda k: k == vowel)) / n
+        is_vowel = lambda k: (k == vowel).cast("double") - share
+        shared = _total(F.zip_with(before, after, lambda a, b: is_vowel(a) * is_vowel(b)))
+        own, over_n = ONE_CASE_LINK_SPREAD
+        link = (shared / F.greatest(n * share * (1 - share), F.lit(1e-9)) - ONE_CASE_LINK) / F.sqrt(own + over_n / n)
+        return _let((F.when(is_hex, rare).otherwise(even) + changes + link) / 3**0.5, _upper_tail)
+
+    return _let(F.transform(code, sort), battery)
 
 
 def _band(match: Column) -> Column:

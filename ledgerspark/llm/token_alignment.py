@@ -21,9 +21,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.perfect_hash import PerfectHash
 
-#: Characters of words that one process remembers, with 40 more for each word.
-MEMORY = 12_000_000
+#: Words that one process remembers.
+MEMORY = 700_000
 #: Counts in one slice of a vector, and vectors added up in one step.
 SLICE, FAN = 1 << 14, 64
 SPACE = "\u2581"
@@ -104,71 +104,84 @@ def vocabularies(byte_level: str, pieces: str) -> Vocabularies:
     return Vocabularies(byte_level, pieces)
 
 
-def align(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> tuple[list[int], str]:
-    """Links as packed pairs, and the groups as text: `a1,a2|b1;a3|b2,b3`."""
-    links, groups = [], []
-    i = j = first_a = first_b = end_a = end_b = 0
-    while i < len(a) and j < len(b):
-        next_a, next_b = end_a + len(a_bytes[a[i]]), end_b + len(b_bytes[b[j]])
-        if next_a <= next_b:
-            i, end_a = i + 1, next_a
-        if next_b <= next_a:
-            j, end_b = j + 1, next_b
-        if end_a == end_b:
-            links.append(a[i - 1] << 32 | b[j - 1])
-            groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-            first_a, first_b = i, j
-    return links, ";".join(groups)
+def _flat(ids: list[list[int]], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids in a row, how many each word has, and the byte at which each ends."""
+    flat = np.fromiter(chain.from_iterable(ids), np.int64)
+    return flat, np.fromiter(map(len, ids), np.int64, len(ids)), np.cumsum(lengths[flat])
 
 
 class Aligner:
-    """Words aligned by one process, each remembered with its facts.
+    """Aligns texts word by word; a process aligns a word once and then looks it up.
 
-    A word's facts are n_a, n_b and, of its links, how many there are, how many
-    are the best of their piece id, and the sum of their counts; then its groups
-    as text and the places of its pairs. Words that the tokens do not spell have
-    none.
+    `facts` has a row for each known word: tokens of both sides and links. `groups`
+    has its groups as text. `pairs` and `owners` are the places of all links in the
+    list of pairs and the words that they belong to.
     """
 
-    def __init__(self, names: tuple[str, str], counts: np.ndarray | None = None):
-        self._vocabularies = vocabularies(*names)
-        pairs = self._vocabularies.pairs.keys
-        self.counts = np.zeros(pairs.size, np.int64) if counts is None else counts
-        best = np.zeros(len(self._vocabularies.b), np.int64)
-        np.maximum.at(best, pairs & 0xFFFFFFFF, self.counts)
-        self._is_best = self.counts == best[pairs & 0xFFFFFFFF]
-        self._known: dict[str, tuple | None] = {}
-        self._held = 0
-
-    def facts(self, texts: list[str | None]) -> list[list[tuple]]:
-        """Facts of the words of each text in order; none where the text has no tokens."""
-        split = [
-            [] if not text else [" " + text] if _WHOLE.search(text) else _WORD.findall(" " + text) for text in texts
-        ]
-        if self._held > MEMORY:
-            self._known, self._held = {}, 0
-        known = self._known
-        new = list({word for words in split for word in words if word not in known})
+    def __init__(self, vocabularies: Vocabularies):
+        self._vocabularies = v = vocabularies
+        self._lengths = [np.array(list(map(len, tokens))) for tokens in (v.a, v.b)]
+        # an id as text, with what may stand behind it
+        self._shown = np.array([f"{i}{mark}" for mark in ",|;\n" for i in range(max(len(v.a), len(v.b)))], object)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        self.facts, self.groups = np.empty((0, 3), np.int64), []
+        self.pairs = self.owners = np.empty(0, np.int64)
+
+    def words(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Numbers of the words of each text, valid until the next call; none where the text has no tokens."""
+        split = [[] if not t else [" " + t] if _WHOLE.search(t) else _WORD.findall(" " + t) for t in texts]
+        new = {word for words in split for word in words if word not in self._known}
+        if new and len(self._known) + len(new) > MEMORY:
+            self._forget()
+            new = {word for words in split for word in words}
         if new:
-            known.update(zip(new, self._align(new), strict=True))
-            self._held += sum(map(len, new)) + 40 * len(new)
-        found = [[known[word] for word in words] for words in split]
-        return [[] if None in some else some for some in found]
-
-    def _align(self, words: list[str]) -> Iterator[tuple | None]:
-        v, aligned = self._vocabularies, []
-        for word, (a, b) in zip(words, v.encode(words), strict=True):
-            same = b"".join([v.a[i] for i in a]) == word.encode() == b"".join([v.b[i] for i in b])
-            aligned.append((len(a), len(b), *align(a, b, v.a, v.b)) if same else None)
-        places = v.pairs.places(np.array([pair for fact in aligned if fact for pair in fact[2]], np.int64))
-        counts, best, at = self.counts[places].tolist(), self._is_best[places].tolist(), 0
-        for fact in aligned:
-            if fact:
-                n_a, n_b, links, groups = fact
-                mine = slice(at, at := at + len(links))
-                yield n_a, n_b, len(links), sum(best[mine]), sum(counts[mine]), groups, places[mine]
-            else:
-                yield None
+            self._learn(list(new))
+        known = self._known
+        found = [np.array([known[word] for word in words], np.int64) for words in split]
+        return [numbers if self.facts[numbers, 0].all() else numbers[:0] for numbers in found]
+
+    def _learn(self, words: list[str]) -> None:
+        v, first = self._vocabularies, len(self.groups)
+        self._known.update(zip(words, range(first, first + len(words)), strict=True))
+        ids = [
+            pair if b"".join([v.a[i] for i in pair[0]]) == word.encode() == b"".join([v.b[i] for i in pair[1]]) else ([], [])
+            for word, pair in zip(words, v.encode(words), strict=True)
+        ]
+        # both sides spell the same bytes, so all words can be aligned as one text
+        a, n_a, end_a = _flat([pair[0] for pair in ids], self._lengths[0])
+        b, n_b, end_b = _flat([pair[1] for pair in ids], self._lengths[1])
+        _, last_a, last_b = np.intersect1d(end_a, end_b, assume_unique=True, return_indices=True)
+        owner = np.repeat(np.arange(len(words)), n_a)[last_a]
+        pairs = v.pairs.places(a[last_a] << 32 | b[last_b])
+        links = np.bincount(owner, minlength=len(words))
+        self.facts = np.concatenate([self.facts, np.stack([n_a, n_b, links], axis=1)])
+        self.pairs, self.owners = np.append(self.pairs, pairs), np.append(self.owners, owner + first)
+
+        # groups as text: tokens of a before those of b, group by group
+        width = self._shown.size // 4
+        before_b = np.concatenate([[0], last_b + 1])[np.searchsorted(last_a, np.arange(a.size))]
+        before_a = (last_a + 1)[np.searchsorted(last_b, np.arange(b.size))]
+        behind_a, behind_b = np.zeros(a.size, np.int64), np.zeros(b.size, np.int64)
+        behind_a[last_a] = 1
+        behind_b[last_b] = np.where(np.diff(owner, append=-1) == 0, 2, 3)
+        shown = np.empty(a.size + b.size, object)
+        shown[np.arange(a.size) + before_b] = self._shown[behind_a * width + a]
+        shown[np.arange(b.size) + before_a] = self._shown[behind_b * width + b]
+        groups = iter("".join(shown.tolist()).split("\n"))
+        self.groups += [next(groups) if n else "" for n in links.tolist()]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each known word, the sum of a value that each pair has."""
+        return np.bincount(self.owners, values[self.pairs], len(self.groups)).astype(np.int64)
+
+
+@lru_cache(maxsize=1)
+def aligner(byte_level: str, pieces: str) -> Aligner:
+    """One aligner for each process, which keeps its words from task to task."""
+    return Aligner(vocabularies(byte_level, pieces))
 
 
 def _count_links(texts: DataFrame, names: tuple[str, str]) -> np.ndarray:
@@ -179,13 +192,12 @@ def _count_links(texts: DataFrame, names: tuple[str, str]) -> np.ndarray:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner, found = Aligner(names), None
+        known, size, found = aligner(*names), vocabularies(*names).pairs.keys.size, None
         for batch in batches:
             for part in _parts(batch):
-                words = Counter(fact[6].tobytes() for facts in aligner.facts(part["text"].tolist()) for fact in facts)
-                places = [np.frombuffer(some, np.int64) for some in words]
-                times = np.repeat(list(words.values()), [some.size for some in places])
-                some = np.bincount(np.concatenate([*places, np.empty(0, np.int64)]), times, aligner.counts.size)
+                words = np.concatenate(known.words(part["text"].tolist()))
+                times = np.bincount(words, minlength=len(known.groups))
+                some = np.bincount(known.pairs, times[known.owners], size)
                 found = some if found is None else found + some
         if found is not None:
             cuts = range(0, found.size, SLICE)
@@ -207,7 +219,7 @@ def _count_links(texts: DataFrame, names: tuple[str, str]) -> np.ndarray:
     return total
 
 
-def _parts(batch: pd.DataFrame, rows: int = 200) -> Iterator[pd.DataFrame]:
+def _parts(batch: pd.DataFrame, rows: int = 500) -> Iterator[pd.DataFrame]:
     """A batch in small parts, which bounds what is held besides it."""
     return (batch.iloc[i : i + rows] for i in range(0, len(batch), rows))
 
@@ -224,17 +236,23 @@ def align_documents(documents: DataFrame, byte_level: str, pieces: str) -> DataF
     other than doc_id and text are ignored.
     """
     names = (byte_level, pieces)
-    counts = documents.sparkSession.sparkContext.broadcast(_count_links(documents, names))
+    counts = _count_links(documents, names)
+    partner = vocabularies(*names).pairs.keys & 0xFFFFFFFF
+    highest = np.zeros(partner.max() + 1, np.int64)
+    np.maximum.at(highest, partner, counts)
+    # two numbers for each possible pair, however large the corpus is
+    rated = documents.sparkSession.sparkContext.broadcast((counts == highest[partner], counts))
     numbers = ["n_a", "n_b", "n_links", "n_best", "count_sum"]
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = Aligner(names, counts.value)
+        known = aligner(*names)
         for batch in batches:
             for part in _parts(batch):
-                rows = []
-                for facts in aligner.facts(part["text"].tolist()):
-                    n_a, n_b, links, best, total, groups, _ = zip(*facts, strict=True) if facts else [()] * 7
-                    rows.append((sum(n_a), sum(n_b), sum(links), sum(best), sum(total), ";".join(groups)))
+                found, rows = known.words(part["text"].tolist()), []
+                facts = np.column_stack([known.facts, *map(known.sums, rated.value)])
+                for words in found:
+                    groups = ";".join([known.groups[word] for word in words.tolist()])
+                    rows.append((*facts[words].sum(0), groups))
                 yield pd.DataFrame(rows, columns=[*numbers, "groups"]).assign(doc_id=part["doc_id"].astype("Int64").to_numpy())
 
     found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(

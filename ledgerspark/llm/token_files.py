@@ -19,6 +19,7 @@ systems, so a folder may be local and shared or in an object store.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -35,12 +36,19 @@ from ledgerspark.session import materialize
 
 BLOCK = 4096
 SHARE = 0.95
+#: Tasks that read files; more files share them.
+READERS = 10_000
 MAGIC = b"PFORIDS1"
 _HEAD = np.dtype([("least", "<u4"), ("width", "u1"), ("exceptions", "<u2")])
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("null", "u1"), ("length", "<u8")])
 _FOOTER = np.dtype([("ids", "<u8"), ("blocks", "<u8"), ("documents", "<u8"), ("magic", "S8")])
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the place in it; Spark's names for S3 are known to Arrow as s3."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+
+
 def encode_block(ids: np.ndarray) -> bytes:
     """One block of up to `BLOCK` ids."""
     least = ids.min()
@@ -73,7 +81,7 @@ def decode_block(data: bytes, count: int) -> np.ndarray:
 
 def write_file(path: str, documents: Iterator[tuple[int | None, bytes]]) -> tuple[int, int]:
     """Write documents (doc_id, ids as 32-bit numbers) to a new file; how many, and how many ids."""
-    system, place = fs.FileSystem.from_uri(path)
+    system, place = file_system(path)
     system.create_dir(place.rpartition("/")[0])
     starts, lengths, held, total, at = [], [], bytearray(), 0, 0
     with system.open_output_stream(place, compression=None) as out:
@@ -103,7 +111,7 @@ class TokenFile:
     """Random access to the ids of one file; reads only the blocks that are asked for."""
 
     def __init__(self, path: str):
-        system, place = fs.FileSystem.from_uri(path)
+        system, place = file_system(path)
         self._file = system.open_input_file(place)
         size = self._file.size()
         footer = np.frombuffer(self._file.read_at(_FOOTER.itemsize, size - _FOOTER.itemsize), _FOOTER)[0]
@@ -177,5 +185,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         {"doc_id": doc_ids, "start": begins + start, "n_tokens": ends[some] - begins, "ids_crc32": crcs}
                     )
 
-    spread = files.select("file", "start").repartition("file")
+    # the list is short, so only a stated number of partitions spreads it
+    spread = files.select("file", "start").repartition(max(1, min(files.count(), READERS)))
     return spread.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -28,3 +28,21 @@ def test_stages_hand_on_what_they_keep(spark, data_dir):
 
 def test_odd_tables_pass(spark, data_dir):
     assert pipeline.run(spark, f"{data_dir}/odd").count() > 600
+
+
+def test_nothing_is_dropped_without_labels(spark, scratch):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.createDataFrame([(1, "a b", "x"), (None, None, "y"), (2, "", "z")], "doc_id long, text string, score string")
+    assert sorted(pipeline.drop_poor_text(spark, docs, scratch).collect(), key=str) == sorted(docs.collect(), key=str)
+
+
+def test_documents_without_id_are_dropped_when_found(spark, scratch):
+    # a made-up question
+    item = "How many plums does Anna pick when she picks nine more than her brother did?"
+    spark.createDataFrame([(1, item), (2, "Why")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, item), (3, "Why not"), (3, "Why not"), (4, None)], "doc_id long, text string")
+    kept = pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(3, "Why not"), (3, "Why not"), (4, "")]
+    texts = [(None, "one two three four five six"), (5, "one two three four five six"), (6, None), (6, None)]
+    kept = pipeline.drop_near_duplicates(spark, spark.createDataFrame(texts, "doc_id long, text string"), scratch).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(5, texts[1][1]), (6, "")]

@@ -36,12 +36,19 @@ def test_copies_with_other_values(spark, monkeypatch):
         (15, "Too short"), (16, None), (17, ""), (None, ITEMS[1][1]), (18, "The quick brown fox jumps over the dog."),
         (10, f"Some words first, {question} And more."),
     ]
-    expected = {(10, 1): True, (11, 1): False, (12, 1): False, (13, 2): True, (14, 3): True, (None, 2): True}
+    expected = {(10, 1): True, (11, 1): False, (12, 1): False, (13, 2): True, (14, 3): True, (15, 4): True, (None, 2): True}
     assert found(spark, docs) == expected
     monkeypatch.setattr(dc, "PART", 7)
     assert found(spark, docs) == expected
 
 
+def test_items_under_four_words_are_found_verbatim_only(spark):
+    # made-up questions
+    items = [(1, "Who wrote Hamlet?"), (2, "3 apples"), (3, "Why?"), (4, "What is the capital city of the country of Brimwick today?")]
+    docs = [(1, "So who wrote hamlet, and"), (2, "Who wrote Macbeth? Ann, with 4 apples or 13 apples"), (3, "3 apples. Why"), (4, items[3][1])]
+    assert found(spark, docs, items) == {(1, 1): True, (3, 2): True, (3, 3): True, (4, 4): True}
+
+
 def test_short_item_behind_other_words(spark):
     items = [(1, "Which river runs through the old town of Brimwick today")]
     docs = [(1, "they asked\nWhich river runs through the old town of Brimwick today and left"), (2, "Which river runs through it")]

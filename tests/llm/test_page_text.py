@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 from ledgerspark.llm.page_text import extract_main_text, main_text
 
@@ -52,6 +53,35 @@ def test_names_of_a_layout():
         assert main_text(page) == f"Title {LONG}", page
 
 
+def test_lists_tables_and_headlines_are_kept():
+    parts = "<ul><li>Two eggs<li>Salt</ul><table><tr><th>Year<th>Sales<tr><td>2020<td>5</table>"
+    words = "Two eggs Salt Year Sales 2020 5"
+    menu = "<ul><li><a href=/>Home</a><li><a href=/x>News</a></ul>"
+    assert main_text(f"{menu}<div><h1>Title</h1><p>{LONG}</p>{parts}<p>{LONG}</p></div>{menu}") == f"Title {LONG} {words} {LONG}"
+    assert main_text(f"{menu}<div><p>{LONG}</p>{parts}</div>{menu}") == f"{LONG} {words}"
+    links = "<ul><li><a href=a>One</a><li><a href=b>Two words</a><li><a href=c>Some more words than before</a></ul>"
+    assert main_text(f"<article><p>{LONG}</p>{links}</article>") == f"{LONG} One Two words Some more words than before"
+    for header in ("<header><h1>Head line</h1></header>", "<div class=post-header><h1>Head line</h1></div>"):
+        assert main_text(f"<header>Site</header><article>{header}<p>{LONG}</p></article>") == f"Head line {LONG}"
+
+
+def test_names_of_comments_and_adverts():
+    for name in ("class=commentlist", "id=userComments", "class=advertising", "class=adsbygoogle", "class='comments-area'"):
+        assert main_text(f"<article><p>{LONG}</p><div {name}><p>{LONG}</p></div></article>") == LONG, name
+        assert main_text(f"<div><p>{LONG}</p></div><div {name}><p>{LONG}</p></div>") == LONG, name
+
+
+def test_a_name_does_not_hide_the_only_text():
+    assert main_text(f"<nav>Menu</nav><div class=legal><h1>Terms</h1><p>{LONG}</p><p>{LONG}</p></div>") == f"Terms {LONG} {LONG}"
+    assert main_text(f"<div class=cookies><p>{LONG}</p></div>") == ""
+
+
+def test_time_grows_with_the_page_and_not_with_its_nesting():
+    start = time.perf_counter()
+    assert main_text("<div>x</b>" * 100_000 + "</div>" * 50_000 + "<article>end</article>").endswith("end")
+    assert time.perf_counter() - start < 15
+
+
 def test_head_without_end_tag():
     head = "<!doctype html><head><meta charset=utf-8><title>T</title><script>x</script>"
     assert main_text(f"{head}<article><p>text") == "text"

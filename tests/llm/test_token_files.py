@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerspark.llm import token_files
 from ledgerspark.llm.token_files import BLOCK, TokenFile, decode_block, encode_block, read_token_files, write_file, write_token_files
 from ledgerspark.llm.tokens import vocabulary_path
 from ledgerspark.session import run_folder
@@ -52,3 +54,24 @@ def test_empty_table_and_foreign_file(spark, tmp_path):
     (tmp_path / "other").write_bytes(b"x" * 100)
     with pytest.raises(ValueError):
         TokenFile((tmp_path / "other").as_uri())
+
+
+def test_files_are_read_by_many_tasks(spark):
+    rows = spark.range(400).selectExpr("id as doc_id", "concat('word ', id) as text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        files = token_files.write_token_files(rows, vocabulary_path(), run_folder(spark, "test"))
+        found = token_files.read_token_files(files).withColumn("task", F.spark_partition_id())
+        assert files.count() == 40 and found.select("task").distinct().count() > 20
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+@pytest.mark.parametrize("scheme", ["s3", "s3a", "s3n"])
+def test_names_for_object_stores(scheme, monkeypatch):
+    asked = []
+    monkeypatch.setattr(token_files.fs, "FileSystem", type("Store", (), {"from_uri": asked.append}))
+    token_files.file_system(f"{scheme}://bucket/s3a://x")
+    assert asked == ["s3://bucket/s3a://x"]
