@@ -21,27 +21,47 @@ from ledgerspark.session import materialize, run_folder
 from ledgerspark.sources.tables import read_table
 
 
+#: A benchmark item of fewer words is too common a phrase to cost a document its place.
+LEAST_LEAK = 4
+
+
 def drop_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality score accepts."""
+    """Documents that the quality score accepts; all of them where nothing is labelled both good and bad.
+
+    Null and empty texts are scored like any other.
+    """
     model = fit_quality(docs, read_table(spark, folder, "labels"))
-    return score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    return score_quality(docs, model).where("predicted = 1").select(docs.columns) if model.weights else docs
+
+
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """`docs` without the documents that `found` lists by doc_id; a null id is an id."""
+    found = found.select(F.col("doc_id").alias("_found")).distinct()
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["_found"]), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
+    """One document of each group of near duplicates: the one with the smallest doc_id.
+
+    Null and empty texts resemble nothing and stay. Of rows with the same doc_id and text one
+    stays. Rows without doc_id go together, where one of them copies a document that has an id.
+    """
     groups = near_duplicates(docs, run_folder(spark, "near_duplicates"))
-    copies = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    once = docs.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    return _without(once, groups.where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item, verbatim or with other values."""
-    leaks = find_benchmark_items(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item of `LEAST_LEAK` words or more, verbatim or with other values.
+
+    Null and empty texts hold none. Rows that share a doc_id, or have none, go together.
+    """
+    leaks = find_benchmark_items(docs, read_table(spark, folder, "benchmark"))
+    return _without(docs, leaks.where(F.col("matched_words") >= LEAST_LEAK))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with a marker in place of each secret."""
+    """All documents, repeated rows included, with a marker in place of each secret; null texts stay null."""
     found = find_secrets(docs, run_folder(spark, "secrets"), keep_documents=True)
     clean = found.select("document.*", redact(F.col("document.text"), F.col("spans")).alias("_clean"))
     clean = clean.withColumn("text", F.col("_clean")).drop("_clean")
@@ -49,7 +69,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Places of all pieces of all documents in sequences of 2048 tokens."""
+    """Places of all pieces of all documents in sequences of 2048 tokens; a null or empty text is one end-of-text id."""
     return pack_documents(docs, vocabulary_path())
 
 
