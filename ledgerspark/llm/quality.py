@@ -88,8 +88,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     text gets the share of good labels as its score, or 0.5 without any label.
     """
     known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").distinct()
-    place = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    rows = known.withColumn("place", place).where(F.col("place") <= DICTIONARY_ROWS + CALIBRATION_ROWS)
+    order, most = [F.xxhash64("doc_id"), F.col("doc_id")], DICTIONARY_ROWS + CALIBRATION_ROWS
+    # each task keeps its first rows of a label, so the labels are never sorted as a whole
+    good, bad = (known.where(F.col("quality") == label).orderBy(*order).limit(most) for label in (1, 0))
+    rows = good.union(bad).withColumn("place", F.row_number().over(Window.partitionBy("quality").orderBy(*order)))
     # few labels are shared out as many are: one in four goes to the dictionaries
     share = DICTIONARY_ROWS / (DICTIONARY_ROWS + CALIBRATION_ROWS)
     rows = rows.withColumn("teaches", F.floor(F.col("place") * share) > F.floor((F.col("place") - 1) * share))
