@@ -77,7 +77,7 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
-    return nearest_vectors(read_table(spark, folder, "embeddings"), "vec_id % 50 = 0")
+    return nearest_vectors(read_table(spark, folder, "embeddings"), "vec_id % 50 = 0", run_folder(spark, "vector_index"))
 
 
 def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:

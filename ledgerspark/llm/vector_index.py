@@ -6,25 +6,29 @@ cell. A search takes the cells in order of their summed distance to the query,
 from a heap, until it has seen a given share of the entries, and ranks those by
 their exact cosine.
 
-The codebooks are fitted on a bounded sample; every vector is indexed. Entries
-and queries meet in blocks of bounded size, so no task holds the whole index.
+The codebooks are fitted on a bounded sample; every vector is indexed. The index
+is a table of entries with their cells. It is cut into shards of neighbouring
+cells; each entry goes to one shard, and a query only to those shards that hold
+a cell it visits. A task keeps one shard in memory while its queries stream by.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.session import materialize
+
 CENTROIDS = 32
 SAMPLE = 10_000
 VISIT = 0.5
-#: Entries that a search ranks at least, so that small tables are searched whole.
-LEAST = 500
-ENTRY_BLOCK, QUERY_BLOCK = 20_000, 1_000
+#: Entries of a shard (at most about twice as many), and queries compared with them at a time.
+SHARD, QUERIES = 10_000, 256
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -68,42 +72,47 @@ def nearest_cells(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, enough
     return cells
 
 
-def search_block(
-    queries: np.ndarray, entries: np.ndarray, books: tuple[np.ndarray, np.ndarray], k: int, visit: float
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query the positions and cosines of its `k` nearest entries found; ties go to the first."""
-    half = len(books[0][0])
-    points, asked = unit(entries), unit(queries)
+def cells_of(points: np.ndarray, books: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The cell of each unit vector: the nearest centroids of its two halves as one number."""
+    half = books[0].shape[1]
     first, second = distances(points[:, :half], books[0]).argmin(1), distances(points[:, half:], books[1]).argmin(1)
-    shape = len(books[0]), len(books[1])
-    cell = np.ravel_multi_index((first, second), shape)
-    order, sizes = np.argsort(cell, kind="stable"), np.bincount(cell, minlength=shape[0] * shape[1])
-    left, right = distances(asked[:, :half], books[0]), distances(asked[:, half:], books[1])
-    found, enough = [], max(LEAST, int(np.ceil(visit * len(entries))))
-    for i in range(len(queries)):
-        seen = np.zeros(sizes.size, bool)
-        seen[nearest_cells(left[i], right[i], sizes.reshape(shape), enough)] = True
-        near = order[np.repeat(seen, sizes)]
-        cosine = points[near] @ asked[i]
-        if near.size > k:
-            near = np.sort(near[cosine >= np.partition(cosine, -k)[-k] - 1e-9])
+    return first * len(books[1]) + second
+
+
+def shards_of_cells(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last shard of each cell; small neighbours share a shard, and a large cell has several."""
+    ends = np.cumsum(sizes)
+    first = (ends - sizes) // SHARD
+    return first, np.maximum(first, (ends - 1) // SHARD)
+
+
+def search_shard(
+    queries: np.ndarray, visited: np.ndarray, entries: np.ndarray, cells: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query the positions and cosines of its `k` nearest entries in the cells it visits; ties go to the first.
+
+    `visited` has a row of flags, one for each cell, for every query.
+    """
+    cosines = np.where(visited[:, cells], unit(queries) @ unit(entries).T, -np.inf)
+    for query, cosine in zip(queries, cosines, strict=True):
+        least = np.partition(cosine, -k)[-k] if cosine.size > k else -np.inf
+        near = np.flatnonzero((cosine >= least - 1e-9) & (cosine > -np.inf))
         # once more on the original vectors, each by the same additions in the same order
-        norms = np.sqrt((entries[near] ** 2).sum(1)) * np.sqrt((queries[i] ** 2).sum())
-        cosine = (entries[near] * queries[i]).sum(1) / norms
+        norms = np.sqrt((entries[near] ** 2).sum(1)) * np.sqrt((query**2).sum())
+        cosine = (entries[near] * query).sum(1) / norms
         best = np.argsort(-cosine, kind="stable")[:k]
-        found.append((near[best], cosine[best]))
-    return found
+        yield near[best], cosine[best]
 
 
 def nearest_vectors(
-    vectors: DataFrame, is_query: str, k: int = 5, visit: float = VISIT, sample: int = SAMPLE
+    vectors: DataFrame, is_query: str, folder: str, k: int = 5, visit: float = VISIT, sample: int = SAMPLE
 ) -> DataFrame:
     """The `k` nearest other vectors of each vector for which `is_query` holds.
 
     `vectors` has vec_id and embedding; `is_query` is an SQL condition on them. Returns
     query_id, rank (from 1), vec_id and score, the cosine in double precision; equal scores
     go to the smaller vec_id. `visit` is the share of entries that a search ranks exactly: it
-    trades time for recall, and 1 makes the search exact.
+    trades time for recall, and 1 makes the search exact. `folder` is a fresh shared folder for the index.
 
     Vectors that are null, zero or hold null or non-finite components take no part, nor do
     those whose length differs from the most common one in the sample. Equal vectors are
@@ -133,26 +142,69 @@ def nearest_vectors(
     asked = fit.where(is_query)
     queries = asked.groupBy("embedding").agg(F.min("vec_id").alias("asker"))
 
-    total, wanted = fit.count(), asked.count()
-    entry_blocks, query_blocks = total // ENTRY_BLOCK + 1, wanted // QUERY_BLOCK + 1
-    spread = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    entries = entries.withColumn("e", spread("embedding", entry_blocks)).withColumn("q", every(query_blocks))
-    blocks = queries.withColumn("q", spread("embedding", query_blocks)).withColumn("e", every(entry_blocks))
-
-    def search(entries: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        if len(entries) and len(queries):
-            entries = entries.iloc[np.argsort(entries["ids"].str[0])]
-            found = search_block(np.stack(queries["embedding"]), np.stack(entries["embedding"]), books, k + 1, visit)
-            ids = entries["ids"].tolist()
-            for asker, (near, scores) in zip(queries["asker"], found, strict=True):
-                rows += [(asker, i, s) for at, s in zip(near, scores, strict=True) for i in ids[at]]
-        return pd.DataFrame(rows, columns=["asker", "vec_id", "score"])
-
-    found = entries.groupBy("q", "e").cogroup(blocks.groupBy("q", "e")).applyInPandas(
-        search, "asker long, vec_id long, score double"
-    )
+    def place_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(cell=cells_of(unit(np.stack(batch["embedding"])), books)) if len(batch) else batch.assign(cell=0)
+
+    index = entries.mapInPandas(place_entries, "embedding array<double>, ids array<long>, cell int")
+    index = materialize(index, f"{folder}/index")
+    sizes = np.zeros(len(books[0]) * len(books[1]), np.int64)
+    for r in index.groupBy("cell").count().collect():  # at most CENTROIDS * CENTROIDS rows
+        sizes[r["cell"]] = r["count"]
+    first, last = shards_of_cells(sizes)
+    enough = max(k + 1, int(np.ceil(visit * sizes.sum())))
+
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        grid = sizes.reshape(len(books[0]), len(books[1]))
+        for batch in batches:
+            rows = []
+            for asker, embedding in zip(batch["asker"], batch["embedding"], strict=True):
+                point = unit(embedding[None])
+                left, right = distances(point[:, :half], books[0])[0], distances(point[:, half:], books[1])[0]
+                cells = np.sort(nearest_cells(left, right, grid, enough))
+                for shard in np.unique(np.concatenate([np.arange(first[c], last[c] + 1) for c in cells])):
+                    here = cells[(first[cells] <= shard) & (shard <= last[cells])]
+                    rows.append((shard, asker, embedding, here))
+            yield pd.DataFrame(rows, columns=["shard", "asker", "embedding", "cells"])
+
+    routed = queries.mapInPandas(route, "shard int, asker long, embedding array<double>, cells array<int>")
+    ends = [F.array(*map(F.lit, x.tolist()))[F.col("cell")] for x in (first, last)]
+    shard = ends[0] + F.pmod(F.xxhash64("embedding"), ends[1] - ends[0] + 1)
+    stored = index.select(shard.cast("int").alias("shard"), "embedding", "ids", F.array("cell").alias("cells"))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, kept, entries = None, [], None
+        for batch in batches:
+            for shard, rows in batch.groupby("shard"):
+                if shard != at:
+                    at, kept, entries = shard, [], None
+                asks = rows["asker"].notna()
+                if not asks.all():  # entries stand before the queries of their shard
+                    kept.append(rows[~asks])
+                for start in range(0, asks.sum(), QUERIES):
+                    if entries is None:
+                        table = pd.concat(kept)
+                        ids, cells = table["ids"].tolist(), table["cells"].str[0].to_numpy(int)
+                        entries = np.stack(table["embedding"])
+                    some = rows[asks].iloc[start : start + QUERIES]
+                    visited = np.zeros((len(some), sizes.size), bool)
+                    for flags, seen in zip(visited, some["cells"], strict=True):
+                        flags[seen] = True
+                    found = search_shard(np.stack(some["embedding"]), visited, entries, cells, k + 1)
+                    yield pd.DataFrame(
+                        [
+                            (asker, i, score)
+                            for asker, (near, scores) in zip(some["asker"], found, strict=True)
+                            for place, score in zip(near, scores, strict=True)
+                            for i in ids[place]
+                        ],
+                        columns=["asker", "vec_id", "score"],
+                    )
+
+    shards = int(last.max()) + 1
+    met = stored.unionByName(routed, allowMissingColumns=True).repartition(shards, "shard")
+    met = met.sortWithinPartitions("shard", F.col("asker").isNotNull(), F.col("ids")[0])
+    found = met.mapInPandas(search, "asker long, vec_id long, score double")
     best = Window.partitionBy("asker").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     members = asked.join(queries, "embedding").select(F.col("vec_id").alias("query_id"), "asker")

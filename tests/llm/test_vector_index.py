@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from ledgerspark.llm import vector_index as vi
+from ledgerspark.session import run_folder
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string"
 
@@ -25,18 +26,22 @@ def brute_force(rows, k):
     return out
 
 
+def search(frame, **options):
+    return vi.nearest_vectors(frame, "vec_id % 50 = 0", run_folder(frame.sparkSession, "test"), **options)
+
+
 def found(spark, rows, **options):
     frame = spark.createDataFrame([(i, e, 0, "x") for i, e in rows], SCHEMA)
     out = {}
-    for r in sorted(vi.nearest_vectors(frame, "vec_id % 50 = 0", **options).collect(), key=lambda r: (r.query_id, r.rank)):
+    for r in sorted(search(frame, **options).collect(), key=lambda r: (r.query_id, r.rank)):
         out.setdefault(r.query_id, []).append((r.vec_id, r.score))
         assert r.rank == len(out[r.query_id])
     return out
 
 
 def test_full_visit_is_exact_with_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(vi, "ENTRY_BLOCK", 150)
-    monkeypatch.setattr(vi, "QUERY_BLOCK", 5)
+    monkeypatch.setattr(vi, "SHARD", 70)
+    monkeypatch.setattr(vi, "QUERIES", 5)
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(600)]
     common = rng.normal(size=8).tolist()
@@ -51,8 +56,9 @@ def test_full_visit_is_exact_with_odd_rows(spark, monkeypatch):
         assert [s for _, s in result[q]] == pytest.approx([s for _, s in expected[q]], abs=1e-14)
 
 
-def test_recall(spark, data_dir):
-    rows = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet").select("vec_id", "embedding").collect()
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_recall(spark, data_dir, size):
+    rows = spark.read.parquet(f"{data_dir}/{size}/embeddings.parquet").select("vec_id", "embedding").collect()
     rows = [(r.vec_id, r.embedding) for r in rows]
     result, expected = found(spark, rows), brute_force(rows, 5)
     hits = [len({i for i, _ in expected[q]} & {i for i, _ in result[q]}) / 5 for q in expected]
@@ -68,3 +74,21 @@ def test_few_and_no_rows(spark):
 def test_equal_scores_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0])] + [(i, [2.0 ** (i % 60), 0.0]) for i in range(60, 0, -1)]
     assert [i for i, _ in found(spark, rows)[0]] == [1, 2, 3, 4, 5]
+
+
+def test_shards_hold_whole_small_cells_and_parts_of_large_ones(monkeypatch):
+    monkeypatch.setattr(vi, "SHARD", 100)
+    first, last = vi.shards_of_cells(np.array([30, 0, 60, 350, 10]))
+    assert first.tolist() == [0, 0, 0, 0, 4]
+    assert last.tolist() == [0, 0, 0, 4, 4]
+
+
+def test_clustered_vectors_need_few_visits(spark, monkeypatch):
+    """Vectors in tight clusters: a query meets few of the entries, and still finds its nearest."""
+    monkeypatch.setattr(vi, "SHARD", 100)
+    rng = np.random.default_rng(11)
+    centres = rng.normal(size=(20, 8))
+    rows = [(i, (centres[i % 20] + rng.normal(size=8) * 0.01).tolist()) for i in range(2000)]
+    result, expected = found(spark, rows, visit=0.05), brute_force(rows, 5)
+    hits = [len({i for i, _ in expected[q]} & {i for i, _ in result[q]}) / 5 for q in expected]
+    assert np.mean(hits) >= 0.9
