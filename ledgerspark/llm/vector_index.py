@@ -26,7 +26,7 @@ from ledgerspark.session import materialize
 
 CENTROIDS = 32
 SAMPLE = 10_000
-VISIT = 0.5
+VISIT = 0.65
 #: Entries of a shard (at most about twice as many), and queries compared with them at a time.
 SHARD, QUERIES = 10_000, 256
 
