@@ -53,6 +53,13 @@ def future_features(spark: SparkSession, folder: str) -> DataFrame:
     return _future(_shared_observed(spark, folder, "future_features"))
 
 
+def forecast_series(observed: DataFrame) -> DataFrame:
+    """Twelve forecast months for every eligible series of ``observed``, a stored table."""
+    history = feat.chronological_split(feat.training_features(observed)).where("role = 'train'")
+    predicted = fc.fit_predict(fc.scoring_rows(history, _future(observed))).where("role = 'future'")
+    return predicted.select("lineup", "period", F.col("prediction").alias("forecast"))
+
+
 def latest_rows(spark: SparkSession, folder: str) -> DataFrame:
     return feat.latest_rows(inputs.observed(spark, folder)).select("lineup", "period", "actual", "recency")
 

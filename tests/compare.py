@@ -16,6 +16,7 @@ RAW_TABLES = (
     "series_bases",
     "scenario_params",
     "stress_params",
+    "exchange_rates",
 )
 
 

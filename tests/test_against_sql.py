@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerspark.plans import exports, forecasting, ledger_jobs, outlook_jobs, risk_jobs, variance_jobs, whatif_jobs
+from ledgerspark.plans import explain_jobs, exports, forecasting, ledger_jobs, outlook_jobs, risk_jobs, variance_jobs, whatif_jobs
 from ledgerspark.plans.reference_sql import oracle_queries
 from tests.compare import diff_rows, duckdb_rows
 
-JOB_MODULES = (ledger_jobs, forecasting, variance_jobs, risk_jobs, whatif_jobs, outlook_jobs, exports)
+JOB_MODULES = (ledger_jobs, forecasting, variance_jobs, risk_jobs, whatif_jobs, outlook_jobs, explain_jobs, exports)
 SQL = oracle_queries()
 
 
@@ -64,6 +64,10 @@ ODD_ROW_JOBS = [
     "actuals_known_at_run",
     "scenario_impact",
     "stress_impact",
+    "budget_gap_explained",
+    "spend_change_explained",
+    "seasonal_patterns",
+    "site_correlations",
 ]
 
 
