@@ -125,3 +125,18 @@ def test_approximate_member_counts_within_five_percent(spark):
     got = {r["profile"]: (r["lineups_approx"], r["sites_approx"]) for r in summary.approx_member_counts(ledger).collect()}
     assert abs(got["p1"][0] - 3000) <= 150 and abs(got["p1"][1] - 37) <= 2
     assert got["p2"] == (0, 0) and got[None] == (1, 1)
+
+
+def test_histogram_of_draws_on_and_between_bin_edges(spark):
+    draws = {"edges": [0.0, 1.0, 1.0, 2.0, 3.5, 4.0], "close": [1.0, 1.0, 1.0 + 2**-52], "same": [7.0] * 3}
+    rows = spark.createDataFrame(list(draws.items()), "lineup string, draws array<double>")
+    counts = {}
+    for r in risk.forecast_histogram(rows, bins=4).orderBy("bin").collect():
+        counts.setdefault(r["lineup"], []).append(r["draws"])
+    # widths of 1, of a quarter of the smallest step there is, and of nothing
+    assert counts == {"edges": [1, 2, 1, 2], "close": [0, 0, 2, 1], "same": [3, 0, 0, 0]}
+
+
+def test_each_draw_is_hashed_once(spark):
+    text = risk.simulate_totals(risk.forecast_risk(_forecasts(spark)))._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("xxhash64") == 1
