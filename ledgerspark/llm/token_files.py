@@ -54,8 +54,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     least = ids.min()
     rest = ids - least
     width = int(np.quantile(rest, SHARE, method="higher")).bit_length()
-    low = rest & np.uint32((1 << width) - 1)
-    bits = (low[:, None] >> np.arange(width, dtype=np.uint32)).astype(np.uint8) & 1
+    bits = np.unpackbits(rest.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
     high = rest >> np.uint32(width) if width < 32 else np.zeros_like(rest)
     at = np.flatnonzero(high)
     head = np.array([(least, width, at.size)], _HEAD)

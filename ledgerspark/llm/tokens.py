@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 
@@ -45,6 +46,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._end = np.array([end], "<u4").tobytes()
         self._memory = memory
         self._known: dict[bytes, bytes] = {}
@@ -53,19 +55,38 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit numbers; null counts as empty."""
         pieces = (text or "").encode().split()
-        known = self._known
-        new = list({piece for piece in pieces if piece not in known})
+        found = list(map(self._known.get, pieces))
+        new = {piece for piece, ids in zip(pieces, found, strict=True) if ids is None}
         if new:
-            if len(known) > self._memory:
-                known.clear()
-                self._words = {"": b""}
-                new = list(set(pieces))
-            words, parts = self._words, [word_and_ending(piece.decode()) for piece in new]
-            unseen = list({part for pair in parts for part in pair if part not in words})
-            found = self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-            words.update((part, np.array(x.ids, "<u4").tobytes()) for part, x in zip(unseen, found, strict=True))
-            known.update((piece, words[word] + words[ending]) for piece, (word, ending) in zip(new, parts, strict=True))
-        return b"".join([known[piece] for piece in pieces]) + self._end
+            self._learn(list(new))
+            known = self._known
+            found = [known[piece] if ids is None else ids for piece, ids in zip(pieces, found, strict=True)]
+        return b"".join(found) + self._end
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        if len(self._known) > self._memory:
+            self._known.clear()
+            self._words = {"": b""}
+        words, parts = self._words, [word_and_ending(piece.decode()) for piece in pieces]
+        unseen = list({part for pair in parts for part in pair if part not in words})
+        words.update(zip(unseen, self._encode_words(unseen), strict=True))
+        self._known.update((piece, words[word] + words[ending]) for piece, (word, ending) in zip(pieces, parts, strict=True))
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. A word of letters is not split further, so it goes straight to the model once it is normalised."""
+        letters = [word for word in words if word.isalpha() and not word.isascii()]
+        normal = self._tokenizer.normalizer.normalize_str(" ".join(letters))
+        parts = [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+        # a letter that is normalised to a letter and an accent splits its word after all
+        ready = dict(zip(letters, parts, strict=True)) if len(parts) == len(letters) else {}
+        ready.update((word, word) for word in words if word.isascii() and word.isalpha() and word.islower())
+        rest = [word for word in words if word not in ready]
+        found = {word: [token.id for token in self._model.tokenize(part)] for word, part in ready.items()}
+        encoded = self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        found.update((word, text.ids) for word, text in zip(rest, encoded, strict=True))
+        data = np.fromiter(chain.from_iterable(map(found.__getitem__, words)), "<u4").tobytes()
+        ends = accumulate((4 * len(found[word]) for word in words), initial=0)
+        return [data[start:end] for start, end in pairwise(ends)]
 
 
 @lru_cache(maxsize=2)

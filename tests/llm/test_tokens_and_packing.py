@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -38,6 +39,19 @@ def test_pieces_encode_like_whole_texts(plain, texts):
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain(text)
 
 
+def test_words_of_letters_go_straight_to_the_model():
+    encoder, given = TextEncoder(vocabulary_path()), []
+    whole = encoder._tokenizer
+
+    def encode(words, add_special_tokens):
+        given.extend(words)
+        return whole.encode_batch_fast(words, add_special_tokens=add_special_tokens)
+
+    encoder._tokenizer = SimpleNamespace(encode_batch_fast=encode, normalizer=whole.normalizer, pre_tokenizer=whole.pre_tokenizer)
+    encoder.encode("A café, Übung; and CAN'T 12 words")
+    assert sorted(given) == [",", "12", ";", "CAN'T"]
+
+
 def test_context_limits_equal_direct_sums(spark, plain, texts):
     lengths = np.array([len(plain(t)) for t in texts])
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n_tokens int")
