@@ -23,7 +23,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -67,6 +67,7 @@ class Vocabularies:
         for token, i in vocabulary.items():
             self.a[i] = bytes(decode[c] for c in token)
         self.b = [self._piece(i) for i in range(self._b.get_piece_size())]
+        self.lengths = [np.array(list(map(len, tokens))) for tokens in (self.a, self.b)]
         self._space = self._b.piece_to_id(SPACE)
         self.pairs = PerfectHash(self._possible_pairs())
 
@@ -89,13 +90,44 @@ class Vocabularies:
                         found.add(j << 32 | i if flip else i << 32 | j)
         return np.array(sorted(found), np.int64)
 
-    def encode(self, words: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of both tokenizers for words that begin with a space."""
-        ours = self._a.encode_batch_fast(words, add_special_tokens=False)
-        theirs = self._b.encode([word[1:] for word in words], num_threads=1)
-        for word, one, two in zip(words, ours, theirs, strict=True):
-            # the piece tokenizer puts a space before everything it encodes but an empty text
-            yield one.ids, two or [self._space]
+    def encode(self, words: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """For each tokenizer, the ids of all words in a row and how many each word has. Words begin with a space.
+
+        Words that the tokens of either side do not spell byte by byte have none.
+        """
+        spelled = [word.encode() for word in words]
+        sizes = np.fromiter(map(len, spelled), np.int64, len(words))
+        # the piece tokenizer puts a space before everything it encodes but an empty text
+        pieces = [ids or [self._space] for ids in self._b.encode([word[1:] for word in words], num_threads=1)]
+        sides = [self._byte_level_ids(words, sizes), _flat(pieces)]
+        right = np.logical_and(*(self._spells(*side, spelled, sizes) for side in zip((self.a, self.b), self.lengths, sides, strict=True)))
+        (a, n_a), (b, n_b) = sides
+        return (a[np.repeat(right, n_a)], n_a * right), (b[np.repeat(right, n_b)], n_b * right)
+
+    def _byte_level_ids(self, words: list[str], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of one text of all words, cut where the words end: faster than many short texts."""
+        (text,) = self._a.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids, word_ends = np.array(text.ids, np.int64), np.cumsum(sizes)
+        ends = np.cumsum(self.lengths[0][ids])
+        last = np.searchsorted(ends, word_ends)
+        if ends[-1] == word_ends[-1] and (ends[last] == word_ends).all():
+            return ids, np.diff(last, prepend=-1)
+        return _flat([text.ids for text in self._a.encode_batch_fast(words, add_special_tokens=False)])
+
+    @staticmethod
+    def _spells(
+        tokens: list[bytes], lengths: np.ndarray, side: tuple[np.ndarray, np.ndarray], spelled: list[bytes], sizes: np.ndarray
+    ) -> np.ndarray:
+        """Whether the tokens of each word have its bytes."""
+        ids, counts = side
+        owner = np.repeat(np.arange(len(spelled)), counts)
+        right = np.bincount(owner, lengths[ids], len(spelled)) == sizes
+        # words of the right size stand at the same places on both sides
+        found = np.frombuffer(b"".join(map(tokens.__getitem__, ids[right[owner]].tolist())), np.uint8)
+        wanted = np.frombuffer(b"".join(compress(spelled, right.tolist())), np.uint8)
+        wrong = np.searchsorted(np.cumsum(sizes[right]), np.flatnonzero(found != wanted), "right")
+        right[np.flatnonzero(right)[wrong]] = False
+        return right
 
 
 @lru_cache(maxsize=2)
@@ -104,10 +136,9 @@ def vocabularies(byte_level: str, pieces: str) -> Vocabularies:
     return Vocabularies(byte_level, pieces)
 
 
-def _flat(ids: list[list[int]], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All ids in a row, how many each word has, and the byte at which each ends."""
-    flat = np.fromiter(chain.from_iterable(ids), np.int64)
-    return flat, np.fromiter(map(len, ids), np.int64, len(ids)), np.cumsum(lengths[flat])
+def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and how many each word has."""
+    return np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64, len(ids))
 
 
 class Aligner:
@@ -120,7 +151,6 @@ class Aligner:
 
     def __init__(self, vocabularies: Vocabularies):
         self._vocabularies = v = vocabularies
-        self._lengths = [np.array(list(map(len, tokens))) for tokens in (v.a, v.b)]
         # an id as text, with what may stand behind it
         self._shown = np.array([f"{i}{mark}" for mark in ",|;\n" for i in range(max(len(v.a), len(v.b)))], object)
         self._forget()
@@ -133,26 +163,23 @@ class Aligner:
     def words(self, texts: list[str | None]) -> list[np.ndarray]:
         """Numbers of the words of each text, valid until the next call; none where the text has no tokens."""
         split = [[] if not t else [" " + t] if _WHOLE.search(t) else _WORD.findall(" " + t) for t in texts]
-        new = {word for words in split for word in words if word not in self._known}
+        found = [list(map(self._known.get, words)) for words in split]
+        new = {word for words, numbers in zip(split, found, strict=True) for word, number in zip(words, numbers, strict=True) if number is None}
         if new and len(self._known) + len(new) > MEMORY:
             self._forget()
             new = {word for words in split for word in words}
         if new:
             self._learn(list(new))
-        known = self._known
-        found = [np.array([known[word] for word in words], np.int64) for words in split]
-        return [numbers if self.facts[numbers, 0].all() else numbers[:0] for numbers in found]
+            found = [list(map(self._known.get, words)) for words in split]
+        numbered = [np.array(numbers, np.int64) for numbers in found]
+        return [numbers if self.facts[numbers, 0].all() else numbers[:0] for numbers in numbered]
 
     def _learn(self, words: list[str]) -> None:
         v, first = self._vocabularies, len(self.groups)
         self._known.update(zip(words, range(first, first + len(words)), strict=True))
-        ids = [
-            pair if b"".join([v.a[i] for i in pair[0]]) == word.encode() == b"".join([v.b[i] for i in pair[1]]) else ([], [])
-            for word, pair in zip(words, v.encode(words), strict=True)
-        ]
+        (a, n_a), (b, n_b) = v.encode(words)
         # both sides spell the same bytes, so all words can be aligned as one text
-        a, n_a, end_a = _flat([pair[0] for pair in ids], self._lengths[0])
-        b, n_b, end_b = _flat([pair[1] for pair in ids], self._lengths[1])
+        end_a, end_b = np.cumsum(v.lengths[0][a]), np.cumsum(v.lengths[1][b])
         _, last_a, last_b = np.intersect1d(end_a, end_b, assume_unique=True, return_indices=True)
         owner = np.repeat(np.arange(len(words)), n_a)[last_a]
         pairs = v.pairs.places(a[last_a] << 32 | b[last_b])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -65,6 +66,21 @@ def texts():
     return odd + made + made[:3] + [" ".join(rng.choices(words, k=2000)), "汉" * 300]
 
 
+def test_new_words_are_encoded_as_one_text(names):
+    vocabularies, given = Vocabularies(*names), []
+    whole = vocabularies._a
+
+    def encode(texts, add_special_tokens):
+        given.extend(texts)
+        return whole.encode_batch_fast(texts, add_special_tokens=add_special_tokens)
+
+    vocabularies._a = SimpleNamespace(encode_batch_fast=encode)
+    (a, n_a), (b, n_b) = vocabularies.encode([" naïve", " ▁t", " cats,"])  # pieces cannot spell their mark for a space
+    assert given == [" naïve ▁t cats,"]
+    assert n_a[1] == n_b[1] == 0 and (n_a.sum(), n_b.sum()) == (a.size, b.size)
+    assert b"".join(vocabularies.a[i] for i in a) == b"".join(vocabularies.b[i] for i in b) == " naïve cats,".encode()
+
+
 def test_alignment_equals_the_plain_version(spark, names):
     rows = list(enumerate(texts()))
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in rows], SCHEMA).repartition(3)
