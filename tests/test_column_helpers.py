@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from ledgerspark.functions.labels import band, list_label, match_label, money_label, pct_label
 from ledgerspark.functions.numeric import pct_diff, round_half_up, safe_ratio
 from ledgerspark.functions.random import hashed_normal, hashed_uniform, normal_quantile
+from ledgerspark.operators.simulation import normal_quantiles
 
 
 def one(spark, expr, value, schema="x double"):
@@ -81,3 +83,11 @@ def test_normal_quantile_and_slices(spark):
 
     draws = spark.range(1, 101).select("id", hashed_normal(42, "id", part=F.col("id"), parts=100).alias("z")).collect()
     assert all((r.id - 1) / 100 <= NormalDist().cdf(r.z) <= r.id / 100 for r in draws)
+
+
+def test_normal_quantiles_of_an_array_are_those_of_the_column(spark):
+    from pyspark.sql import functions as F
+
+    shares = [1e-12, 0.001, 0.02425, 0.03, 0.5, 0.7, 0.98, 0.99999]
+    rows = spark.createDataFrame([(p,) for p in shares], "p double").select(normal_quantile(F.col("p")).alias("z")).collect()
+    assert normal_quantiles(np.array(shares)).tolist() == pytest.approx([r.z for r in rows], rel=1e-14)

@@ -140,3 +140,8 @@ def test_histogram_of_draws_on_and_between_bin_edges(spark):
 def test_each_draw_is_hashed_once(spark):
     text = risk.simulate_totals(risk.forecast_risk(_forecasts(spark)))._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("xxhash64") == 1
+
+
+def test_few_bytes_of_series_are_simulated_by_many_tasks(spark):
+    simulated = risk.simulate_totals(risk.forecast_risk(_forecasts(spark)).coalesce(1))
+    assert simulated.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
