@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from ledgerspark.operators import features as feat
 from ledgerspark.operators import forecast as fc
-from ledgerspark.operators import frames, ingest, ledger, summary
+from ledgerspark.operators import currency, frames, ingest, ledger, summary
 from ledgerspark.plans import ledger_jobs, variance_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -61,6 +61,17 @@ def test_current_ledger_combines_before_every_shuffle(spark, data_dir):
     assert "partial_first" in text and "partial_sum" in text and "partial_max_by" in text
 
 
+def test_monthly_spend_shuffles_ledger_lines_once(spark, data_dir):
+    clean = ingest.ingest_actuals(spark.read.parquet(f"{data_dir}/sf0.001/ledger_actuals.parquet"))
+    for spend in (ledger.monthly_series(ledger.merge_restated_actuals(clean)), currency.spend_by_currency(clean)):
+        assert plan(spend).count("Exchange hashpartitioning") == 1
+
+
+def test_converted_spend_merges_the_ledger_once(spark, data_dir):
+    converted = ledger_jobs.reporting_currency_spend(spark, f"{data_dir}/sf0.001")
+    assert not any("ledger_actuals" in file for file in converted.inputFiles())
+
+
 def test_member_statistics_read_only_needed_columns(spark, scratch):
     path = os.path.join(scratch, "ledger")
     rows = [("p", "s", "l", "x", dt.date(2024, 1, 1), Decimal(1))]
