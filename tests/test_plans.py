@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from ledgerspark.operators import features as feat
 from ledgerspark.operators import forecast as fc
-from ledgerspark.operators import currency, frames, ingest, ledger, summary
+from ledgerspark.operators import currency, frames, ingest, ledger, outlook, summary
 from ledgerspark.plans import ledger_jobs, variance_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -67,6 +67,13 @@ def test_monthly_spend_shuffles_ledger_lines_once(spark, data_dir):
         assert plan(spend).count("Exchange hashpartitioning") == 1
 
 
+def test_runs_are_sent_to_the_ledger_values(spark, data_dir):
+    clean = ingest.ingest_actuals(spark.read.parquet(f"{data_dir}/sf0.001/ledger_actuals.parquet"))
+    runs = spark.createDataFrame([(1, dt.datetime(2025, 1, 1))], "run_id long, run_at timestamp")
+    text = plan(outlook.monthly_at_runs(clean, runs))
+    assert "BroadcastNestedLoopJoin" in text and "CartesianProduct" not in text
+
+
 def test_converted_spend_merges_the_ledger_once(spark, data_dir):
     converted = ledger_jobs.reporting_currency_spend(spark, f"{data_dir}/sf0.001")
     assert not any("ledger_actuals" in file for file in converted.inputFiles())
